@@ -9,8 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space: Java's \s under the UNICODE_CHARACTER_CLASS flag (?U).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property): tab to carriage return, space,
+# next line, no-break space, ogham space, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col(c: str | Column) -> Column:
@@ -19,7 +26,7 @@ def col(c: str | Column) -> Column:
 
 def trim_space(c: str | Column) -> Column:
     """Remove Unicode white space (tabs, no-break spaces, ...) at both ends."""
-    return F.regexp_replace(col(c), _EDGE_SPACE, "")
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def whole_number(c: str | Column) -> Column:
@@ -29,8 +36,10 @@ def whole_number(c: str | Column) -> Column:
     text goes through a wide decimal so that ``12.0`` is accepted while
     ``1.5`` is not silently truncated.
     """
-    dec = trim_space(c).try_cast("decimal(38,10)")
-    return F.when(dec == F.floor(dec), dec.try_cast("bigint"))
+    text = trim_space(c)
+    dec = text.try_cast("decimal(38,10)")
+    # Plain integers take the fast path; only other text is parsed as a decimal.
+    return F.coalesce(text.try_cast("bigint"), F.when(dec == F.floor(dec), dec.try_cast("bigint")))
 
 
 def real_number(c: str | Column) -> Column:

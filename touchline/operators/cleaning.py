@@ -30,7 +30,7 @@ from touchline.functions.numeric import (
     trim_space,
     whole_number,
 )
-from touchline.operators.groups import join_on_keys
+from touchline.operators.groups import PREFIX, attach_profile, join_on_keys
 
 # Reasons a raw row is removed, in the order they are checked.
 DUPLICATE = "duplicate"
@@ -116,18 +116,39 @@ def flag_outliers(
     """Add ``{column}_zscore`` within the group and ``{column}_is_outlier`` (|z| > threshold).
 
     The z-score uses the sample standard deviation and is 0 when that is 0
-    or undefined (a one-row group). Rows are kept.
+    or undefined (a one-row group). Rows are kept. For goals against over
+    league-seasons the group figures come from the shared profile join
+    (``attach_profile``); other columns and keys use a grouped aggregate.
     """
-    stats = df.groupBy(*keys).agg(
-        F.avg(column).alias("__mean"), F.stddev_samp(column).alias("__sd")
-    )
-    out = join_on_keys(df, stats, keys)
-    z = F.when(F.col("__sd") > 0, (F.col(column) - F.col("__mean")) / F.col("__sd")).otherwise(
+    if column == "goals_against" and tuple(keys) == C.GROUP_KEYS:
+        profiled = df if PREFIX + "sd" in df.columns else attach_profile(_with_rates(df))
+        mean, sd = F.col(PREFIX + "mean"), F.col(PREFIX + "sd")
+        out = profiled
+    else:
+        stats = df.groupBy(*keys).agg(
+            F.avg(column).alias("__mean"), F.stddev_samp(column).alias("__sd")
+        )
+        out = join_on_keys(df, stats, keys)
+        mean, sd = F.col("__mean"), F.col("__sd")
+    z = F.when(sd > 0, (F.col(column) - mean) / sd).otherwise(
         F.when(F.col(column).isNotNull(), F.lit(0.0))
     )
-    return out.withColumns(
+    out = out.withColumns(
         {f"{column}_zscore": z, f"{column}_is_outlier": F.abs(z) > F.lit(float(threshold))}
-    ).drop("__mean", "__sd")
+    )
+    return out.drop("__mean", "__sd")
+
+
+def _with_rates(df: DataFrame) -> DataFrame:
+    """Rows with the per-game rates the group profile needs (3 dp, NULL for no games)."""
+    if "win_rate" in df.columns:
+        return df
+    return df.withColumns(
+        {
+            "points_per_game": round_half_even(safe_ratio("points", "games_played"), 3),
+            "win_rate": round_half_even(safe_ratio("wins", "games_played"), 3),
+        }
+    )
 
 
 def completeness_score(df: DataFrame, columns: tuple[str, ...] = C.COMPLETENESS_COLUMNS) -> DataFrame:
@@ -140,11 +161,16 @@ def completeness_score(df: DataFrame, columns: tuple[str, ...] = C.COMPLETENESS_
 
 
 def clean_with_order(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Clean standings keeping the load-order column ``loaded_at`` and ``__repaired``."""
+    """Clean standings keeping ``loaded_at``, ``__repaired``, per-game rates and the group profile.
+
+    The extra columns let the feature step reuse this plan's one join of
+    rows with their league-season profile instead of computing another.
+    """
     triaged = triage_rows(type_standings(raw))
     kept = triaged.filter(F.col("reason").isNull()).drop("reason", "kept_row_id")
+    repaired = _with_rates(repair_rates(kept))
     return completeness_score(
-        flag_outliers(repair_rates(kept), threshold=settings.outlier_threshold)
+        flag_outliers(attach_profile(repaired), threshold=settings.outlier_threshold)
     )
 
 
@@ -207,7 +233,7 @@ def quality_report(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         ],
     )
     kept = triaged.filter(F.col("reason").isNull()).drop("reason", "kept_row_id")
-    clean = flag_outliers(repair_rates(kept), threshold=settings.outlier_threshold)
+    clean = flag_outliers(_with_rates(repair_rates(kept)), threshold=settings.outlier_threshold)
     found = clean.agg(
         F.count(F.lit(1)).alias("final_rows"),
         F.count_if(F.col("__repaired")).alias("recomputed"),

@@ -1,9 +1,9 @@
 """Per-row features of clean standings.
 
 Ranks, medians and champions are group figures of a league-season. They are
-computed as aggregates (partial on the map side) over two small tables, one
-row per (group, goals-against value) and one row per group, which are then
-joined back to the rows in a single join. No window ever spans a whole
+read from the group profile (see ``touchline.operators.groups``), one row per
+(league-season, goals-against value), joined back to the rows once; the same
+join serves the cleaning step's z-scores. No window ever spans a whole
 league-season of rows; the only row window is the year-on-year lag over one
 team's seasons in one league, which is small by nature.
 """
@@ -17,7 +17,8 @@ from touchline import config as C
 from touchline.config import DEFAULT, Settings
 from touchline.functions.numeric import round_half_even, safe_ratio
 from touchline.operators.cleaning import clean_with_order
-from touchline.operators.groups import first_in_order, join_on_keys
+from touchline.operators.groups import PREFIX as P
+from touchline.operators.groups import attach_profile
 
 K = list(C.GROUP_KEYS)
 
@@ -30,69 +31,36 @@ def _min_max_score(x: str, lo: str, hi: str):
     ).otherwise(F.lit(0.5))
 
 
-def goals_against_profile(rows: DataFrame, order: tuple[str, ...] = C.LOAD_ORDER) -> DataFrame:
-    """One row per (league_key, season, goals_against) with the group figures the features need.
+def engineer_with_order(clean: DataFrame, order: tuple[str, ...] = C.LOAD_ORDER) -> DataFrame:
+    """Features over clean rows that still carry their load-order columns.
 
-    ``below`` counts the group's rows with fewer goals against, ``ties`` the
-    rows with this value; the group figures are the row count, the exact
-    median, the ranges of the two efficiency inputs and the champion's rank.
+    Clean rows from ``clean_with_order`` already carry their league-season
+    profile; rows from elsewhere (a stored clean table) get it joined here.
     """
-    by_value = rows.groupBy(*K, "goals_against").agg(F.count(F.lit(1)).alias("ties"))
-    # Rows with fewer goals against: running count over this group's distinct values
-    # (a few hundred at most), never over the group's rows.
-    w = Window.partitionBy(*K).orderBy("goals_against").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    by_value = by_value.withColumn("below", F.coalesce(F.sum("ties").over(w), F.lit(0)))
-
-    per_group = rows.groupBy(*K).agg(
-        F.count(F.lit(1)).alias("group_rows"),
-        F.percentile(F.col("goals_against"), F.lit(0.5)).alias("group_median"),
-        F.min("goals_against_avg").alias("gaa_lo"),
-        F.max("goals_against_avg").alias("gaa_hi"),
-        F.min("win_rate").alias("wr_lo"),
-        F.max("win_rate").alias("wr_hi"),
-    )
-    # The champion is the first position-1 row in load order; its defensive rank is
-    # one more than the rows with fewer goals against, read off the value table.
-    champions = (
-        rows.filter(F.col("position") == 1)
-        .groupBy(*K)
-        .agg(first_in_order("goals_against", order).alias("champion_ga"))
-    )
-    champ_rank = join_on_keys(
-        champions,
-        by_value.select(*K, F.col("goals_against").alias("champion_ga"), "below"),
-        K + ["champion_ga"],
-    ).select(*K, (F.col("below") + 1).cast("bigint").alias("champion_def_rank"))
-    per_group = join_on_keys(per_group, champ_rank, K)
-    return join_on_keys(by_value, per_group, K)
-
-
-def engineer_with_order(clean: DataFrame, order: tuple[str, ...] = C.LOAD_ORDER) -> DataFrame:
-    """Features over clean rows that still carry their load-order columns."""
-    rows = clean.withColumns(
-        {
-            "points_per_game": round_half_even(safe_ratio("points", "games_played"), 3),
-            "win_rate": round_half_even(safe_ratio("wins", "games_played"), 3),
-        }
-    )
-    profile = goals_against_profile(rows, order)
-    joined = join_on_keys(rows, profile, K + ["goals_against"])
-    rank = (F.col("below") + 1).cast("bigint")
-    avg_rank = F.col("below") + (F.col("ties") + 1) / 2.0
-    efficiency = 0.5 * (1 - _min_max_score("goals_against_avg", "gaa_lo", "gaa_hi")) + 0.5 * (
-        _min_max_score("win_rate", "wr_lo", "wr_hi")
+    rows = clean
+    if "win_rate" not in rows.columns:
+        rows = rows.withColumns(
+            {
+                "points_per_game": round_half_even(safe_ratio("points", "games_played"), 3),
+                "win_rate": round_half_even(safe_ratio("wins", "games_played"), 3),
+            }
+        )
+    if P + "below" not in rows.columns:
+        rows = attach_profile(rows, order)
+    rank = (F.col(P + "below") + 1).cast("bigint")
+    avg_rank = F.col(P + "below") + (F.col(P + "ties") + 1) / 2.0
+    efficiency = 0.5 * (1 - _min_max_score("goals_against_avg", P + "gaa_lo", P + "gaa_hi")) + 0.5 * (
+        _min_max_score("win_rate", P + "wr_lo", P + "wr_hi")
     )
-    featured = joined.withColumns(
+    champion_rank = F.col(P + "champion_def_rank")
+    featured = rows.withColumns(
         {
             "defensive_rank": rank,
             "is_best_defence": F.when(rank == 1, 1).otherwise(0).cast("bigint"),
-            "ga_vs_median": round_half_even(F.col("goals_against") - F.col("group_median"), 2),
-            "ga_pct_rank": round_half_even(avg_rank / F.col("group_rows"), 3),
-            "champion_had_best_def": F.when(F.col("champion_def_rank") == 1, 1)
-            .otherwise(0)
-            .cast("bigint"),
+            "ga_vs_median": round_half_even(F.col("goals_against") - F.col(P + "median"), 2),
+            "ga_pct_rank": round_half_even(avg_rank / F.col(P + "rows"), 3),
+            "champion_def_rank": champion_rank,
+            "champion_had_best_def": F.when(champion_rank == 1, 1).otherwise(0).cast("bigint"),
             "def_efficiency": round_half_even(efficiency, 3),
         }
     )

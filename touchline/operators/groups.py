@@ -1,20 +1,31 @@
-"""Joins of per-group results back to rows.
-
-Group figures (means, ranks, medians, champions) are computed with
-``groupBy`` aggregates, which combine partially on the map side, and joined
-back to the rows. Unlike a window over the group, this never has to hold one
-whole group in one task, so a very large group (an open ladder with thousands
-of teams) costs no more than its share of the shuffle; adaptive execution
-splits a skewed join partition when one group is much larger than the rest.
+"""Group figures of a league-season, computed without a window over its rows.
+
+Group figures (means, ranks, medians, champions) are aggregated into a small
+*profile* table with one row per (league_key, season, goals_against value):
+its size is bounded by the number of distinct goals-against values of a
+group (a few hundred), however many teams the group has. The rows are
+reduced to it by a ``groupBy`` that combines partially on the map side; the
+group-level figures are then windows over the small table; finally the
+profile is joined back to the rows once. Unlike a window over the rows, this
+never holds a whole group in one task, so an open ladder with thousands of
+teams costs no more than its share of the shuffle, and adaptive execution
+splits a skewed join partition if one group is much larger than the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline import config as C
+
+K = list(C.GROUP_KEYS)
+
+# Profile columns attached to rows; all start with this prefix.
+PREFIX = "__g_"
+
 
 def join_on_keys(
     left: DataFrame,
@@ -27,15 +38,97 @@ def join_on_keys(
     A NULL season is a group of its own in every grouping, so joins back to the
     group must match NULL with NULL as well.
     """
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"__r_{k}")
+    renamed = right.withColumnsRenamed({k: f"__r_{k}" for k in keys})
     cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
-    out = left.join(renamed, on=cond, how=how)
-    return out.drop(*[f"__r_{k}" for k in keys])
+    return left.join(renamed, on=cond, how=how).drop(*[f"__r_{k}" for k in keys])
 
 
-def first_in_order(value: str, order: Sequence[str]):
+def first_in_order(value: str, order: Sequence[str]) -> Column:
     """Aggregate: ``value`` of the earliest row by ``order`` among rows where it is not NULL."""
     key = F.struct(*[F.col(c) for c in order])
     return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), key))
+
+
+def goals_against_profile(rows: DataFrame, order: Sequence[str] = C.LOAD_ORDER) -> DataFrame:
+    """One row per (league_key, season, goals_against) with every group figure the jobs need.
+
+    Columns (prefixed ``__g_``): ``ties`` (rows with this value), ``below``
+    (rows of the group with fewer goals against), ``rows``, ``mean`` and
+    ``sd`` (sample) of the group's goals against, its exact ``median``, the
+    ranges of ``goals_against_avg`` and ``win_rate`` and the defensive rank of
+    the group's champion (its first position-1 row in ``order``). ``rows``
+    must carry ``win_rate``.
+
+    Mean and variance come from exact integer sums of the value table, so
+    they need no pass over the rows beyond the one aggregate.
+    """
+    load_key = F.struct(*[F.col(c) for c in order])
+    by_value = rows.groupBy(*K, "goals_against").agg(
+        F.count(F.lit(1)).alias("ties"),
+        F.min("goals_against_avg").alias("gaa_lo"),
+        F.max("goals_against_avg").alias("gaa_hi"),
+        F.min("win_rate").alias("wr_lo"),
+        F.max("win_rate").alias("wr_hi"),
+        F.min(F.when(F.col("position") == 1, load_key)).alias("champ_key"),
+    )
+    g = Window.partitionBy(*K)
+    before = g.orderBy("goals_against").rowsBetween(Window.unboundedPreceding, -1)
+    ga = F.col("goals_against").cast("decimal(38,0)")
+    ties = F.col("ties").cast("decimal(38,0)")
+    n = F.sum("ties").over(g)
+    s1 = F.sum(ties * ga).over(g)
+    s2 = F.sum(ties * ga * ga).over(g)
+    stats = by_value.select(
+        *K,
+        "goals_against",
+        "ties",
+        F.coalesce(F.sum("ties").over(before), F.lit(0)).alias("below"),
+        n.alias("rows"),
+        s1.alias("s1"),
+        s2.alias("s2"),
+        F.percentile(F.col("goals_against"), F.lit(0.5), F.col("ties")).over(g).alias("median"),
+        F.min("gaa_lo").over(g).alias("gaa_lo"),
+        F.max("gaa_hi").over(g).alias("gaa_hi"),
+        F.min("wr_lo").over(g).alias("wr_lo"),
+        F.max("wr_hi").over(g).alias("wr_hi"),
+        F.min("champ_key").over(g).alias("champ_first"),
+        F.col("champ_key"),
+    )
+    nn = F.col("rows").cast("decimal(38,0)")
+    var = F.try_divide(
+        (nn * F.col("s2") - F.col("s1") * F.col("s1")).cast("double"),
+        (F.col("rows") * (F.col("rows") - 1)).cast("double"),
+    )
+    # The champion's value row is the one holding the group's earliest position-1 key.
+    champ_rank = F.max(
+        F.when(F.col("champ_key") == F.col("champ_first"), F.col("below") + 1)
+    ).over(g)
+    return stats.select(
+        *K,
+        "goals_against",
+        *[
+            c.alias(PREFIX + name)
+            for name, c in {
+                "ties": F.col("ties"),
+                "below": F.col("below"),
+                "rows": F.col("rows"),
+                "mean": F.col("s1").cast("double") / F.col("rows").cast("double"),
+                "sd": F.when(F.col("rows") > 1, F.sqrt(F.greatest(var, F.lit(0.0)))),
+                "median": F.col("median"),
+                "gaa_lo": F.col("gaa_lo"),
+                "gaa_hi": F.col("gaa_hi"),
+                "wr_lo": F.col("wr_lo"),
+                "wr_hi": F.col("wr_hi"),
+                "champion_def_rank": champ_rank.cast("bigint"),
+            }.items()
+        ],
+    )
+
+
+def attach_profile(rows: DataFrame, order: Sequence[str] = C.LOAD_ORDER) -> DataFrame:
+    """Rows with their group's profile columns (see ``goals_against_profile``)."""
+    return join_on_keys(rows, goals_against_profile(rows, order), K + ["goals_against"])
+
+
+def drop_profile(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(PREFIX)])

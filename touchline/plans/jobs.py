@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.config import DEFAULT, Settings
-from touchline.operators import cleaning, features, summary
+from touchline.operators import charts, cleaning, features, findings, profiling, statistics, summary
 from touchline.sources.tables import read_table
 
 
@@ -107,3 +107,168 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     from touchline import config as C
 
     return feature_rows(spark, data_dir).select(*C.FEATURE_COLUMNS)
+
+
+def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary_rows(spark, data_dir)
+
+
+# -- profiling ----------------------------------------------------------------
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, std, min, quartiles and max of each numeric clean column."""
+    return profiling.describe_numeric(cleaning.clean_standings(raw_standings(spark, data_dir)))
+
+
+def coverage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams per observed league and season, zero-filled."""
+    return profiling.coverage_matrix(cleaning.clean_standings(raw_standings(spark, data_dir)))
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed league-seasons with no clean rows."""
+    return profiling.coverage_gaps(cleaning.clean_standings(raw_standings(spark, data_dir)))
+
+
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape, column types and first five rows of the raw standings."""
+    return profiling.preview(raw_standings(spark, data_dir))
+
+
+def approx_ga_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate goals-against quartiles per league."""
+    return profiling.approx_quartiles(_features(spark, data_dir))
+
+
+def approx_team_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct teams each league has fielded."""
+    return profiling.approx_team_counts(raw_standings(spark, data_dir))
+
+
+# -- findings and statistics --------------------------------------------------
+
+
+def title_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of titles won by the best and by a top-three defence."""
+    return findings.title_hit_rates(_summary(spark, data_dir))
+
+
+def league_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league hit rate, mean champion defensive rank and goals against."""
+    return findings.league_breakdown(_summary(spark, data_dir))
+
+
+def top3_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per configured league, % of titles with a top-three defence."""
+    return findings.top3_share(_summary(spark, data_dir), leagues_table(spark, data_dir))
+
+
+def avg_champion_ga(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean champion goals against per league, ranked."""
+    return findings.avg_champion_ga(_summary(spark, data_dir))
+
+
+def defence_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each title labelled with the champion's defensive tier."""
+    return findings.defence_tiers(_summary(spark, data_dir))
+
+
+def tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per league by defensive tier."""
+    return findings.tier_counts(_summary(spark, data_dir))
+
+
+def champion_ga_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Champion goals against by season for leagues with two or more titles."""
+    return findings.champion_ga_trend(_summary(spark, data_dir))
+
+
+def spearman_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league rank correlation of defensive rank and position."""
+    return statistics.spearman_by_league(_features(spark, data_dir))
+
+
+def pearson_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of goals against and points over all rows."""
+    return statistics.pearson_overall(_features(spark, data_dir))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise correlations of ten standings metrics."""
+    return statistics.correlation_matrix(_features(spark, data_dir))
+
+
+def ols_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league fit of points on goals against."""
+    return statistics.ols_by_league(_features(spark, data_dir))
+
+
+def ols_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fit of points on goals against over all leagues."""
+    return statistics.ols_overall(_features(spark, data_dir))
+
+
+def fitted_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted points along each fitted line."""
+    return statistics.fitted_line(_features(spark, data_dir))
+
+
+def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league box-plot figures of goals against."""
+    return statistics.box_stats(_features(spark, data_dir))
+
+
+def champion_rank_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel density of champions' defensive ranks."""
+    return statistics.champion_rank_density(_summary(spark, data_dir))
+
+
+# -- chart tables ---------------------------------------------------------------
+
+
+def top4_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league means of the top four's defensive and scoring figures."""
+    return charts.top4_profile(_features(spark, data_dir))
+
+
+def normalise_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-four profile scaled to 0-1 across leagues, higher is better."""
+    return charts.normalise_profile(charts.top4_profile(_features(spark, data_dir)))
+
+
+def top4_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league, season label x positions 1-4 with goals against and team."""
+    return charts.top4_grid(feature_rows(spark, data_dir))
+
+
+def eligible_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league row counts and whether each analysis has enough rows."""
+    feats = feature_rows(spark, data_dir)
+    return charts.eligible_groups(feats, summary.hypothesis_summary(feats))
+
+
+def champion_rank_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League x season label grid of champions' defensive ranks."""
+    return charts.champion_rank_pivot(_summary(spark, data_dir))
+
+
+def order_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title summary in configured league order and season label order."""
+    return charts.order_by_league(_summary(spark, data_dir), leagues_table(spark, data_dir))
+
+
+def chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All chart tables together, as (chart, row as JSON)."""
+    feats = feature_rows(spark, data_dir)
+    return charts.chart_datasets_long(
+        charts.chart_datasets(
+            feats.select(*_feature_columns()), summary.hypothesis_summary(feats), leagues_table(spark, data_dir)
+        )
+    )
+
+
+def _feature_columns():
+    from touchline import config as C
+
+    return C.FEATURE_COLUMNS
