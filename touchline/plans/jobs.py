@@ -8,9 +8,11 @@ tables it needs (``standings_raw``, ``payloads``, ``leagues``) from
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT, Settings
-from touchline.operators import charts, cleaning, features, findings, profiling, statistics, summary
+from touchline.operators import charts, cleaning, features, findings, ingest, model, profiling, statistics, summary
+from touchline.sources import payloads as payload_sources
 from touchline.sources.tables import read_table
 
 
@@ -272,3 +274,82 @@ def _feature_columns():
     from touchline import config as C
 
     return C.FEATURE_COLUMNS
+
+
+# -- ingest -------------------------------------------------------------------
+
+
+def request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tracked league x request season with its payload key."""
+    return payload_sources.request_grid(leagues_table(spark, data_dir), DEFAULT.request_seasons)
+
+
+def payload_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed payload's key, file name and body season checked against its request."""
+    return payload_sources.key_audit(payloads_table(spark, data_dir))
+
+
+def payload_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed payload accepted or rejected, with the reason."""
+    return payload_sources.triage(payloads_table(spark, data_dir))
+
+
+def ingest_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat raw standings rows from the current accepted payloads of tracked leagues."""
+    rows = ingest.ingest_standings(payloads_table(spark, data_dir), leagues_table(spark, data_dir))
+    return ingest.require_rows(rows)
+
+
+def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked league-seasons still lacking an accepted payload, and the budget check."""
+    return ingest.fetch_plan(payloads_table(spark, data_dir), leagues_table(spark, data_dir))
+
+
+def archive_accepted_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current accepted payload of each request, exactly as landed."""
+    return ingest.archive_rows(payloads_table(spark, data_dir))
+
+
+def upsert_raw_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File rows merged with API rows, API league-seasons replacing file ones whole."""
+    return ingest.upsert_raw_standings(
+        raw_standings(spark, data_dir), payloads_table(spark, data_dir), leagues_table(spark, data_dir)
+    )
+
+
+# -- top-four classifier --------------------------------------------------------
+
+
+def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete-case row's stratified, unshuffled cross-validation fold."""
+    rows = model.classifier_rows(_features(spark, data_dir))
+    return model.stratified_folds(rows).select("row_id", F.col("is_top4").cast("bigint").alias("is_top4"), "fold")
+
+
+def standardise_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold, the training rows' mean and scale of each classifier feature."""
+    rows = model.classifier_rows(_features(spark, data_dir))
+    return model.fold_scalers(model.stratified_folds(rows))
+
+
+def top4_classifier_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validated accuracy of the top-four logistic model."""
+    return model.cross_validated_accuracy(_features(spark, data_dir))
+
+
+def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of always predicting the more common top-four class."""
+    return model.majority_baseline(_features(spark, data_dir))
+
+
+def league_slice(spark: SparkSession, data_dir: str, league_key: str | None = None, max_position: int | None = None) -> DataFrame:
+    """Feature rows of one league, optionally down to a finishing position.
+
+    Without a league key, the league with the most feature rows is taken,
+    which is the one a reviewer most often looks at.
+    """
+    feats = _features(spark, data_dir)
+    if league_key is None:
+        top = feats.groupBy("league_key").count().orderBy(F.desc("count"), "league_key").first()
+        league_key = top["league_key"] if top else ""
+    return summary.league_slice(feats, league_key, max_position)
