@@ -37,17 +37,21 @@ DUPLICATE = "duplicate"
 NULL_REASONS = tuple(f"null_{c}" for c in C.CRITICAL_COLUMNS)
 
 
-def type_standings(raw: DataFrame) -> DataFrame:
+def type_standings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed raw standings: one projection, no row removed.
 
     Text is trimmed of Unicode white space; whole-number figures accept
     ``12``, `` 12 `` and ``12.0`` and give NULL for fractions, ``NaN``,
     ``n/a``, empty text and junk; rates parse as doubles with NaN as NULL.
-    Load-order columns (``loaded_at``, ``row_id``) are kept when present.
+    Load-order columns (``loaded_at``, ``row_id``) and any ``keep`` columns
+    are carried along when present.
     """
     present = set(raw.columns)
     out = []
-    for c in ("row_id", "source_file", "ingest_seq", "loaded_at"):
+    carried = ("row_id", "source_file", "ingest_seq", "loaded_at") + tuple(
+        c for c in keep if c not in C.RAW_COLUMNS
+    )
+    for c in dict.fromkeys(carried):
         if c in present:
             out.append(F.col(c))
     for c in C.RAW_COLUMNS:
@@ -79,7 +83,8 @@ def triage_rows(typed: DataFrame, order: tuple[str, ...] = C.LOAD_ORDER) -> Data
     minimum, which combines partially before the shuffle, so even a key with
     a great many copies is cheap; the result is joined back by key.
     """
-    load_key = F.struct(*[F.col(c) for c in order])
+    # The row id rides last in the key, to name the kept row (and break ties).
+    load_key = F.struct(*[F.col(c) for c in order], F.col("row_id").alias("__rid"))
     firsts = typed.groupBy(*C.NATURAL_KEY).agg(F.min(load_key).alias("__first"))
     tagged = join_on_keys(typed, firsts, C.NATURAL_KEY, how="left")
     is_dup = load_key != F.col("__first")
@@ -89,7 +94,7 @@ def triage_rows(typed: DataFrame, order: tuple[str, ...] = C.LOAD_ORDER) -> Data
     return tagged.select(
         *typed.columns,
         reason.alias("reason"),
-        F.when(is_dup, F.col("__first.row_id")).alias("kept_row_id"),
+        F.when(is_dup, F.col("__first.__rid")).alias("kept_row_id"),
     )
 
 
@@ -160,17 +165,19 @@ def completeness_score(df: DataFrame, columns: tuple[str, ...] = C.COMPLETENESS_
     )
 
 
-def clean_with_order(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def clean_with_order(
+    raw: DataFrame, settings: Settings = DEFAULT, order: tuple[str, ...] = C.LOAD_ORDER
+) -> DataFrame:
     """Clean standings keeping ``loaded_at``, ``__repaired``, per-game rates and the group profile.
 
     The extra columns let the feature step reuse this plan's one join of
     rows with their league-season profile instead of computing another.
     """
-    triaged = triage_rows(type_standings(raw))
+    triaged = triage_rows(type_standings(raw, keep=order), order)
     kept = triaged.filter(F.col("reason").isNull()).drop("reason", "kept_row_id")
     repaired = _with_rates(repair_rates(kept))
     return completeness_score(
-        flag_outliers(attach_profile(repaired), threshold=settings.outlier_threshold)
+        flag_outliers(attach_profile(repaired, order), threshold=settings.outlier_threshold)
     )
 
 
@@ -179,14 +186,14 @@ def clean_standings(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return clean_with_order(raw, settings).select(*C.CLEAN_COLUMNS)
 
 
-def clean_rejects(raw: DataFrame) -> DataFrame:
+def clean_rejects(raw: DataFrame, order: tuple[str, ...] = C.LOAD_ORDER) -> DataFrame:
     """Quarantine list: every raw row that cleaning removes, with its reason.
 
     ``kept_row_id`` names, for a duplicate, the first row of its key (which
     may itself be removed later for a missing value).
     """
     return (
-        triage_rows(type_standings(raw))
+        triage_rows(type_standings(raw, keep=order), order)
         .filter(F.col("reason").isNotNull())
         .select("row_id", "reason", "kept_row_id")
     )
@@ -224,6 +231,13 @@ def quality_report(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     one over the clean rows (repairs, rule breaks, outliers).
     """
     triaged = triage_rows(type_standings(raw))
+    kept = triaged.filter(F.col("reason").isNull()).drop("reason", "kept_row_id")
+    clean = flag_outliers(_with_rates(repair_rates(kept)), threshold=settings.outlier_threshold)
+    return report_counts(triaged, clean, settings)
+
+
+def report_counts(triaged: DataFrame, clean: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The quality report from triaged raw rows (with ``reason``) and clean rows (with ``__repaired``)."""
     removed = triaged.agg(
         F.count(F.lit(1)).alias("initial_rows"),
         F.count_if(F.col("reason") == DUPLICATE).alias("duplicates"),
@@ -232,8 +246,6 @@ def quality_report(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
             for c, why in zip(C.CRITICAL_COLUMNS, NULL_REASONS)
         ],
     )
-    kept = triaged.filter(F.col("reason").isNull()).drop("reason", "kept_row_id")
-    clean = flag_outliers(_with_rates(repair_rates(kept)), threshold=settings.outlier_threshold)
     found = clean.agg(
         F.count(F.lit(1)).alias("final_rows"),
         F.count_if(F.col("__repaired")).alias("recomputed"),
@@ -245,25 +257,25 @@ def quality_report(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return report.select(
         *[F.col(c).cast("bigint") for c in ("initial_rows", "final_rows")],
         (F.col("initial_rows") - F.col("final_rows")).cast("bigint").alias("rows_dropped"),
-        *[
-            F.col(c).cast("bigint")
-            for c in (
-                "duplicates",
-                "team_name_dropped",
-                "position_dropped",
-                "goals_against_dropped",
-                "games_played_dropped",
-                "recomputed",
-                "bad_position",
-                "negative_ga",
-                "zero_games",
-                "unexpected_season",
-                "outliers",
-            )
-        ],
+        *[F.col(c).cast("bigint") for c in REPORT_COUNTS],
     )
 
 
+REPORT_COUNTS = (
+    "duplicates",
+    "team_name_dropped",
+    "position_dropped",
+    "goals_against_dropped",
+    "games_played_dropped",
+    "recomputed",
+    "bad_position",
+    "negative_ga",
+    "zero_games",
+    "unexpected_season",
+    "outliers",
+)
+
+
 def outlier_review(clean: DataFrame) -> DataFrame:
     """Clean rows flagged as goals-against outliers, for a person to review."""
     return clean.filter(F.col("goals_against_is_outlier")).select(

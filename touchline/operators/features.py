@@ -92,6 +92,8 @@ def engineer_features(clean: DataFrame) -> DataFrame:
     return engineer_with_order(clean).select(*C.FEATURE_COLUMNS)
 
 
-def features_from_raw(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Raw standings to feature rows, keeping ``loaded_at`` for load-order rules."""
-    return engineer_with_order(clean_with_order(raw, settings))
+def features_from_raw(
+    raw: DataFrame, settings: Settings = DEFAULT, order: tuple[str, ...] = C.LOAD_ORDER
+) -> DataFrame:
+    """Raw standings to feature rows, keeping the load-order columns for later rules."""
+    return engineer_with_order(clean_with_order(raw, settings, order), order)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT, Settings
 from touchline.operators import charts, cleaning, features, findings, ingest, model, profiling, statistics, summary
+from touchline.plans import pipeline
+from touchline.session import scratch_path
 from touchline.sources import payloads as payload_sources
 from touchline.sources.tables import read_table
 
@@ -353,3 +355,40 @@ def league_slice(spark: SparkSession, data_dir: str, league_key: str | None = No
         top = feats.groupBy("league_key").count().orderBy(F.desc("count"), "league_key").first()
         league_key = top["league_key"] if top else ""
     return summary.league_slice(feats, league_key, max_position)
+
+
+# -- reports and stored pipelines ----------------------------------------------
+
+
+def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three headline findings as (finding, league_key, metric, value) rows."""
+    feats = feature_rows(spark, data_dir)
+    return pipeline.findings_table(feats.select(*_feature_columns()), summary.hypothesis_summary(feats))
+
+
+def format_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings and cleaning counts rendered as text lines."""
+    feats = feature_rows(spark, data_dir)
+    summ = summary.hypothesis_summary(feats)
+    plain = feats.select(*_feature_columns())
+    return findings.format_findings(
+        summ,
+        statistics.spearman_by_league(plain),
+        statistics.pearson_overall(plain),
+        cleaning.quality_report(raw_standings(spark, data_dir)),
+    )
+
+
+def process_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, featurise and summarise the stored raw standings into a fresh output folder."""
+    return pipeline.process_standings(spark, data_dir, scratch_path(spark, "processed"))
+
+
+def refresh_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge API rows into the raw standings and rebuild every derived table."""
+    return pipeline.refresh_after_upsert(spark, data_dir, scratch_path(spark, "refreshed"))
+
+
+def run_all_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan, ingest, process and report, resumable at each stage."""
+    return pipeline.run_all_steps(spark, data_dir, scratch_path(spark, "run"))
