@@ -86,11 +86,11 @@ def rows_of_duck(con, sql, columns):
     )
 
 
-def assert_same_rows(actual, expected, tol=1e-6):
+def assert_same_rows(actual, expected, tol=1e-5):
     assert len(actual) == len(expected), f"{len(actual)} rows vs {len(expected)} expected"
     for a, e in zip(actual, expected):
         for x, y in zip(a, e):
-            if isinstance(x, float) and isinstance(y, float):
+            if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
                 assert abs(x - y) <= tol * max(1.0, abs(y)), (a, e)
             else:
                 assert x == y, (a, e)

@@ -67,7 +67,7 @@ def top4_grid(features: DataFrame, order: tuple[str, ...] = ("loaded_at", "row_i
     n = settings.top_n
     labels = features.select("league_key", "season_label").distinct()
     slots = labels.select(
-        "league_key", "season_label", F.explode(F.sequence(F.lit(1), F.lit(n))).cast("bigint").alias("position")
+        "league_key", "season_label", F.explode(F.sequence(F.lit(1), F.lit(n)).cast("array<bigint>")).alias("position")
     )
     filled = (
         features.filter((F.col("position") >= 1) & (F.col("position") <= n))

@@ -266,9 +266,7 @@ def chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All chart tables together, as (chart, row as JSON)."""
     feats = feature_rows(spark, data_dir)
     return charts.chart_datasets_long(
-        charts.chart_datasets(
-            feats.select(*_feature_columns()), summary.hypothesis_summary(feats), leagues_table(spark, data_dir)
-        )
+        charts.chart_datasets(feats, summary.hypothesis_summary(feats), leagues_table(spark, data_dir))
     )
 
 

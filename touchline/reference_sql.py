@@ -23,6 +23,30 @@ def _whole(c: str) -> str:
     return f"(CASE WHEN {d} = floor({d}) THEN CAST({d} AS BIGINT) END)"
 
 
+def _p_value() -> str:
+    """Two-sided Student t p-value of a correlation ``r`` over ``n`` rows, as SQL.
+
+    With nu = n - 2 and theta the angle whose sine is |r|, the t
+    distribution function has a closed finite series (Abramowitz and Stegun
+    26.7.3 and 26.7.4): for even nu, A = sin(theta) * sum of
+    Gamma(k + 1/2) / (Gamma(1/2) Gamma(k + 1)) * cos(theta)^(2k), k < nu / 2;
+    for odd nu, A = 2/pi * (theta + sin(theta) cos(theta) * sum of
+    Gamma(k + 1) Gamma(3/2) / Gamma(k + 3/2) * cos(theta)^(2k), k < (nu - 1) / 2).
+    The p-value is 1 - A.
+    """
+    c2 = "(1 - r * r)"
+    even = (
+        f"abs(r) * list_sum(list_transform(range(0, ((n - 2) // 2)::BIGINT), "
+        f"lambda k: exp(lgamma(k + 0.5) - lgamma(0.5) - lgamma(k + 1)) * pow({c2}, k)))"
+    )
+    odd = (
+        f"2 / pi() * (asin(abs(r)) + abs(r) * sqrt({c2}) * coalesce(list_sum(list_transform("
+        f"range(0, ((n - 3) // 2)::BIGINT), lambda k: exp(lgamma(k + 1) + lgamma(1.5) - lgamma(k + 1.5)) * pow({c2}, k))), 0))"
+    )
+    a = f"(CASE WHEN (n - 2) % 2 = 0 THEN {even} ELSE {odd} END)"
+    return f"(CASE WHEN r IS NULL OR n <= 2 THEN NULL ELSE greatest(0.0, least(1.0, 1 - {a})) END)"
+
+
 def _real(c: str) -> str:
     d = f"TRY_CAST({_TRIM.format(c=c)} AS DOUBLE)"
     return f"(CASE WHEN isnan({d}) THEN NULL ELSE {d} END)"
@@ -43,6 +67,8 @@ def statement(name: str) -> str:
             return _whole(arg)
         if head == "real":
             return _real(arg)
+        if head == "p_value":
+            return _p_value()
         return "\n" + statement(head) + "\n"
 
     return _PLACEHOLDER.sub(expand, text)
