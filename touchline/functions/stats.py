@@ -21,7 +21,8 @@ def guarded_correlation(x: str | Column, y: str | Column) -> Column:
         F.covar_samp(col(x), col(y)),
         F.stddev_samp(col(x)) * F.stddev_samp(col(y)),
     )
-    return F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0))
+    # least/greatest skip NULLs, so clamp only a defined r.
+    return F.when(r.isNotNull(), F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)))
 
 
 def correlation_p_value(r: str | Column, n: str | Column) -> Column:
