@@ -68,3 +68,34 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
     """num / den as a double, NULL when den is 0 or NULL."""
     return F.try_divide(col(num).cast("double"), col(den).cast("double"))
 
+
+
+def _sql_literal(text: str) -> str:
+    """A Spark SQL string literal for ``text``, with non-printing characters escaped."""
+    out = []
+    for ch in text:
+        if ch == "'" or ch == "\\":
+            out.append("\\" + ch)
+        elif ch.isprintable() and ord(ch) < 128:
+            out.append(ch)
+        else:
+            out.append(f"\\u{ord(ch):04X}")
+    return "'" + "".join(out) + "'"
+
+
+def trim_space_sql(name: str) -> str:
+    """SQL text of ``trim_space`` for a column name."""
+    return f"btrim(`{name}`, {_sql_literal(WHITE_SPACE)})"
+
+
+def whole_number_sql(name: str) -> str:
+    """SQL text of ``whole_number`` for a column name (one expression, one parse)."""
+    t = trim_space_sql(name)
+    dec = f"try_cast({t} AS DECIMAL(38,10))"
+    return f"coalesce(try_cast({t} AS BIGINT), CASE WHEN {dec} = floor({dec}) THEN try_cast({dec} AS BIGINT) END)"
+
+
+def real_number_sql(name: str) -> str:
+    """SQL text of ``real_number`` for a column name."""
+    d = f"try_cast({trim_space_sql(name)} AS DOUBLE)"
+    return f"CASE WHEN NOT isnan({d}) THEN {d} END"

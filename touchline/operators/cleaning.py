@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from touchline import config as C
 from touchline.config import DEFAULT, Settings
 from touchline.functions.numeric import (
-    real_number,
+    real_number_sql,
     round_half_even,
     safe_ratio,
-    trim_space,
-    whole_number,
+    trim_space_sql,
+    whole_number_sql,
 )
 from touchline.operators.groups import PREFIX, attach_profile, join_on_keys
 
@@ -47,33 +47,31 @@ def type_standings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     are carried along when present.
     """
     present = set(raw.columns)
-    out = []
+    dtypes = dict(raw.dtypes)
     carried = ("row_id", "source_file", "ingest_seq", "loaded_at") + tuple(
         c for c in keep if c not in C.RAW_COLUMNS
     )
-    for c in dict.fromkeys(carried):
-        if c in present:
-            out.append(F.col(c))
+    # One projection written as SQL text: a single parse instead of one call per
+    # expression node, which matters when jobs are planned many times.
+    out = [f"`{c}`" for c in dict.fromkeys(carried) if c in present]
     for c in C.RAW_COLUMNS:
         if c not in present:
             continue
         if c in C.TEXT_COLUMNS:
-            out.append(trim_space(c).alias(c))
+            out.append(f"{trim_space_sql(c)} AS `{c}`")
         elif c in C.INTEGER_FIGURES or c in ("season", "team_id"):
-            dtype = dict(raw.dtypes)[c]
-            expr = F.col(c).cast("bigint") if dtype in ("bigint", "int") else whole_number(c)
-            out.append(expr.alias(c))
+            numeric = dtypes[c] in ("bigint", "int", "smallint")
+            out.append(f"CAST(`{c}` AS BIGINT) AS `{c}`" if numeric else f"{whole_number_sql(c)} AS `{c}`")
         elif c in C.RATE_FIGURES:
-            dtype = dict(raw.dtypes)[c]
-            expr = (
-                F.when(~F.isnan(F.col(c)), F.col(c).cast("double"))
-                if dtype in ("double", "float")
-                else real_number(c)
+            numeric = dtypes[c] in ("double", "float")
+            out.append(
+                f"CASE WHEN NOT isnan(`{c}`) THEN CAST(`{c}` AS DOUBLE) END AS `{c}`"
+                if numeric
+                else f"{real_number_sql(c)} AS `{c}`"
             )
-            out.append(expr.alias(c))
         else:
-            out.append(F.col(c))
-    return raw.select(*out)
+            out.append(f"`{c}`")
+    return raw.selectExpr(*out)
 
 
 def triage_rows(typed: DataFrame, order: tuple[str, ...] = C.LOAD_ORDER) -> DataFrame:

@@ -30,13 +30,40 @@ def payloads_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payloads")
 
 
+# Lazily built plans shared by the jobs of one session and data folder. Only the
+# plan is kept (no data): building a deep plan from Python costs many calls into
+# the JVM, and many jobs start from the same feature rows.
+_PLANS: dict[tuple, DataFrame] = {}
+
+
+def _shared(spark: SparkSession, data_dir: str, what: str, settings: Settings, build) -> DataFrame:
+    key = (spark.sparkContext.applicationId, id(spark), data_dir, what, settings)
+    if key not in _PLANS:
+        _PLANS[key] = build()
+    return _PLANS[key]
+
+
 def feature_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Feature rows with their load order, from the stored raw standings."""
-    return features.features_from_raw(raw_standings(spark, data_dir), settings)
+    return _shared(
+        spark, data_dir, "features", settings,
+        lambda: features.features_from_raw(raw_standings(spark, data_dir), settings),
+    )
 
 
 def summary_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return summary.hypothesis_summary(feature_rows(spark, data_dir, settings), settings.top_n)
+    return _shared(
+        spark, data_dir, "summary", settings,
+        lambda: summary.hypothesis_summary(feature_rows(spark, data_dir, settings), settings.top_n),
+    )
+
+
+def clean_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Clean standings in the published column order."""
+    return _shared(
+        spark, data_dir, "clean", settings,
+        lambda: cleaning.clean_standings(raw_standings(spark, data_dir), settings),
+    )
 
 
 # -- cleaning ---------------------------------------------------------------
@@ -44,7 +71,7 @@ def summary_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def clean_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, de-duplicated, complete standings rows with outlier flags and completeness."""
-    return cleaning.clean_standings(raw_standings(spark, data_dir))
+    return clean_rows(spark, data_dir)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +86,12 @@ def clean_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows breaking a business rule, one row per rule broken."""
-    return cleaning.rule_violations(cleaning.clean_standings(raw_standings(spark, data_dir)))
+    return cleaning.rule_violations(clean_rows(spark, data_dir))
 
 
 def outlier_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows flagged as goals-against outliers in their league-season."""
-    return cleaning.outlier_review(cleaning.clean_standings(raw_standings(spark, data_dir)))
+    return cleaning.outlier_review(clean_rows(spark, data_dir))
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +104,7 @@ def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean standings with defensive ranks, medians, rates, efficiency and yearly change."""
-    return features.engineer_features(
-        cleaning.clean_with_order(raw_standings(spark, data_dir))
-    )
+    return _features(spark, data_dir)
 
 
 def hypothesis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,17 +147,17 @@ def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, std, min, quartiles and max of each numeric clean column."""
-    return profiling.describe_numeric(cleaning.clean_standings(raw_standings(spark, data_dir)))
+    return profiling.describe_numeric(clean_rows(spark, data_dir))
 
 
 def coverage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams per observed league and season, zero-filled."""
-    return profiling.coverage_matrix(cleaning.clean_standings(raw_standings(spark, data_dir)))
+    return profiling.coverage_matrix(clean_rows(spark, data_dir))
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed league-seasons with no clean rows."""
-    return profiling.coverage_gaps(cleaning.clean_standings(raw_standings(spark, data_dir)))
+    return profiling.coverage_gaps(clean_rows(spark, data_dir))
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
