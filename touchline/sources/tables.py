@@ -12,19 +12,35 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def table_path(data_dir: str, name: str) -> str:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it.
+
+    Shared cluster storage (HDFS, object stores) is reached through Hadoop's
+    ``FileSystem`` for the path's scheme, so the answer is the same on every
+    machine; a plain local check is the fallback where the JVM is not at
+    hand (a remote Spark Connect session).
+    """
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        return os.path.exists(path.removeprefix("file:"))
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Location of table ``name`` in ``data_dir``: ``{name}.parquet``, or a folder ``{name}``."""
     base = data_dir.rstrip("/")
     parquet = f"{base}/{name}.parquet"
-    if _is_local(base) and not os.path.exists(parquet) and os.path.exists(f"{base}/{name}"):
+    if not path_exists(spark, parquet) and path_exists(spark, f"{base}/{name}"):
         return f"{base}/{name}"
     return parquet
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a stored table; a missing table raises ``FileNotFoundError``."""
-    path = table_path(data_dir, name)
-    if _is_local(path) and not os.path.exists(path):
+    path = table_path(spark, data_dir, name)
+    if not path_exists(spark, path):
         raise FileNotFoundError(f"table {name!r} not found at {path}")
     return spark.read.parquet(path)
 
@@ -48,7 +64,3 @@ def write_csv(df: DataFrame, out_dir: str, name: str) -> str:
     path = f"{out_dir.rstrip('/')}/{name}_csv"
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     return path
-
-
-def _is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
