@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline import config as C
 from touchline.functions.numeric import trim_space, whole_number
+from touchline.operators.ordering import running_total
 
 # Distinct seasons are calendar years: a grid against them stays small.
 MAX_GRID_SEASONS = 10_000
@@ -22,35 +23,113 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     """Count, mean, sample std, min, exact quartiles and max of each numeric column.
 
     The table is turned long (column name, value) inside each task and
-    aggregated by column name; the exact percentile keeps one count per
-    distinct value, so its memory follows the number of distinct values.
+    reduced to a count per distinct value (``placed_values``); every figure
+    is then read from that table, so the input is computed once, and no
+    column's values are ever gathered into one task, so a continuous column
+    (one distinct value per row) costs no more than an integer one.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
     cells = F.explode(
         F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v")) for c in cols])
     )
     long = df.select(cells.alias("cell")).select("cell.k", "cell.v").filter(F.col("v").isNotNull())
-    quartiles = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = long.groupBy("k").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"),
-        quartiles.alias("q"),
-        F.max("v").alias("max"),
+    placed = placed_values(long, "k", "v")
+    w, v = F.col("__cnt"), F.col("v")
+    sums = placed.groupBy("k").agg(
+        F.sum(w).alias("count"),
+        (F.sum(w * v) / F.sum(w)).alias("mean"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
     )
+    # Second pass over the value table for the variance: sums of squared
+    # deviations from the mean are stable where sums of squares are not.
+    spread = placed.join(sums.select("k", "mean"), "k").groupBy("k").agg(
+        F.sum(w * (v - F.col("mean")) * (v - F.col("mean"))).alias("__ss")
+    )
+    quartiles = quantiles_of_placed(placed, "k", "v", QUARTILES)
     # Columns with no values at all still get a row, with count 0.
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "k string")
-    return names.join(out, "k", "left").select(
-        F.col("k").alias("column_name"),
-        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-        "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-        "min",
-        F.col("q")[0].alias("q25"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q75"),
-        "max",
+    return (
+        names.join(sums, "k", "left")
+        .join(spread, "k", "left")
+        .join(quartiles, "k", "left")
+        .select(
+            F.col("k").alias("column_name"),
+            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+            "mean",
+            F.when(F.col("count") >= 2, F.sqrt(F.col("__ss") / (F.col("count") - 1))).alias("std"),
+            "min",
+            F.col("q25"),
+            F.col("q50").alias("median"),
+            F.col("q75"),
+            "max",
+        )
+    )
+
+
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+
+
+def placed_values(long: DataFrame, key: str, value: str) -> DataFrame:
+    """One row per (key, distinct value) with ``__cnt`` (its rows) and ``__below`` (rows of the key below it).
+
+    Rows are reduced to a count per distinct value (combined map-side), and
+    the counts below each value come from ``running_total`` (range
+    partitions, stored once in the shared folder).
+    """
+    counts = long.groupBy(key, value).agg(F.count(F.lit(1)).alias("__cnt"))
+    return running_total(counts, [F.col(value)], "__cnt", within=[key], out="__below")
+
+
+def exact_quantiles(long: DataFrame, key: str, value: str, probabilities: dict[str, float]) -> DataFrame:
+    """Exact quantiles of ``value`` per ``key`` (linear interpolation, as ``percentile``), one column each."""
+    return quantiles_of_placed(placed_values(long, key, value), key, value, probabilities)
+
+
+def quantiles_of_placed(placed: DataFrame, key: str, value: str, probabilities: dict[str, float]) -> DataFrame:
+    """Quantiles from a ``placed_values`` table.
+
+    For n values the quantile p sits at 0-based position h = p (n - 1)
+    between the h-th and (h+1)-th smallest values. Only the distinct values
+    covering a wanted position are kept, at most two per quantile and key,
+    before the final grouped aggregate.
+    """
+    sizes = placed.groupBy(key).agg(F.sum("__cnt").alias("__n"))
+    spans = placed.join(sizes, key)
+    first, last = F.col("__below"), F.col("__below") + F.col("__cnt") - 1
+
+    def covers(pos):
+        return (first <= pos) & (pos <= last)
+
+    picks, keep = [], F.lit(False)
+    for name, p in probabilities.items():
+        h = F.lit(float(p)) * (F.col("__n") - 1).cast("double")
+        lo = F.floor(h)
+        hi = F.least(lo + 1, F.col("__n") - 1)
+        picks += [
+            F.when(covers(lo), F.col(value)).alias(f"__{name}_lo"),
+            F.when(covers(hi), F.col(value)).alias(f"__{name}_hi"),
+            (h - lo).alias(f"__{name}_frac"),
+        ]
+        keep = keep | covers(lo) | covers(hi)
+    chosen = spans.filter(keep).select(key, *picks)
+    aggs = []
+    for name in probabilities:
+        aggs += [
+            F.max(f"__{name}_lo").alias(f"__{name}_lo"),
+            F.max(f"__{name}_hi").alias(f"__{name}_hi"),
+            F.max(f"__{name}_frac").alias(f"__{name}_frac"),
+        ]
+    per_key = chosen.groupBy(key).agg(*aggs)
+    return per_key.select(
+        key,
+        *[
+            (
+                F.col(f"__{name}_lo")
+                + F.col(f"__{name}_frac") * (F.col(f"__{name}_hi") - F.col(f"__{name}_lo"))
+            ).alias(name)
+            for name in probabilities
+        ],
     )
 
 
