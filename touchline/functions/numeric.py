@@ -88,14 +88,19 @@ def trim_space_sql(name: str) -> str:
     return f"btrim(`{name}`, {_sql_literal(WHITE_SPACE)})"
 
 
-def whole_number_sql(name: str) -> str:
-    """SQL text of ``whole_number`` for a column name (one expression, one parse)."""
-    t = trim_space_sql(name)
+def whole_number_sql(name: str, trimmed: bool = False) -> str:
+    """SQL text of ``whole_number`` for a column name (one expression, one parse).
+
+    With ``trimmed`` the column already holds trimmed text (see
+    ``type_standings``), and the trim is not repeated.
+    """
+    t = f"`{name}`" if trimmed else trim_space_sql(name)
     dec = f"try_cast({t} AS DECIMAL(38,10))"
     return f"coalesce(try_cast({t} AS BIGINT), CASE WHEN {dec} = floor({dec}) THEN try_cast({dec} AS BIGINT) END)"
 
 
-def real_number_sql(name: str) -> str:
+def real_number_sql(name: str, trimmed: bool = False) -> str:
     """SQL text of ``real_number`` for a column name."""
-    d = f"try_cast({trim_space_sql(name)} AS DOUBLE)"
+    t = f"`{name}`" if trimmed else trim_space_sql(name)
+    d = f"try_cast({t} AS DOUBLE)"
     return f"CASE WHEN NOT isnan({d}) THEN {d} END"

@@ -38,7 +38,7 @@ NULL_REASONS = tuple(f"null_{c}" for c in C.CRITICAL_COLUMNS)
 
 
 def type_standings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed raw standings: one projection, no row removed.
+    """Typed raw standings: two projections, no row removed.
 
     Text is trimmed of Unicode white space; whole-number figures accept
     ``12``, `` 12 `` and ``12.0`` and give NULL for fractions, ``NaN``,
@@ -51,27 +51,37 @@ def type_standings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     carried = ("row_id", "source_file", "ingest_seq", "loaded_at") + tuple(
         c for c in keep if c not in C.RAW_COLUMNS
     )
-    # One projection written as SQL text: a single parse instead of one call per
-    # expression node, which matters when jobs are planned many times.
-    out = [f"`{c}`" for c in dict.fromkeys(carried) if c in present]
+    carried = tuple(c for c in dict.fromkeys(carried) if c in present)
+    whole = {c for c in C.RAW_COLUMNS if c in C.INTEGER_FIGURES or c in ("season", "team_id")}
+    # Figures stored in their own numeric type need no parsing.
+    text_figures = {c for c in whole if dtypes.get(c) not in ("bigint", "int", "smallint")} | {
+        c for c in C.RATE_FIGURES if dtypes.get(c) not in ("double", "float")
+    }
+    # Two projections written as SQL text (a single parse instead of one call
+    # per expression node): the first trims, the second parses the trimmed
+    # text. Kept apart, each stays small enough in generated code for the
+    # JVM to compile it; as one projection over every figure it would not be.
+    trim = [f"`{c}`" for c in carried]
     for c in C.RAW_COLUMNS:
         if c not in present:
             continue
-        if c in C.TEXT_COLUMNS:
-            out.append(f"{trim_space_sql(c)} AS `{c}`")
-        elif c in C.INTEGER_FIGURES or c in ("season", "team_id"):
-            numeric = dtypes[c] in ("bigint", "int", "smallint")
-            out.append(f"CAST(`{c}` AS BIGINT) AS `{c}`" if numeric else f"{whole_number_sql(c)} AS `{c}`")
+        trim.append(f"{trim_space_sql(c)} AS `{c}`" if c in C.TEXT_COLUMNS or c in text_figures else f"`{c}`")
+    trimmed = raw.selectExpr(*trim)
+    out = [f"`{c}`" for c in carried]
+    for c in C.RAW_COLUMNS:
+        if c not in present:
+            continue
+        if c in whole:
+            out.append(f"{whole_number_sql(c, trimmed=True)} AS `{c}`" if c in text_figures else f"CAST(`{c}` AS BIGINT) AS `{c}`")
         elif c in C.RATE_FIGURES:
-            numeric = dtypes[c] in ("double", "float")
             out.append(
-                f"CASE WHEN NOT isnan(`{c}`) THEN CAST(`{c}` AS DOUBLE) END AS `{c}`"
-                if numeric
-                else f"{real_number_sql(c)} AS `{c}`"
+                f"{real_number_sql(c, trimmed=True)} AS `{c}`"
+                if c in text_figures
+                else f"CASE WHEN NOT isnan(`{c}`) THEN CAST(`{c}` AS DOUBLE) END AS `{c}`"
             )
         else:
             out.append(f"`{c}`")
-    return raw.selectExpr(*out)
+    return trimmed.selectExpr(*out)
 
 
 def triage_rows(typed: DataFrame, order: tuple[str, ...] = C.LOAD_ORDER) -> DataFrame:
