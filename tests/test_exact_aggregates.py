@@ -1,4 +1,4 @@
-"""Exact quantiles without one task per group, against NumPy on small made-up columns."""
+"""Exact quantiles and correlations without one task per group, against NumPy on small made-up columns."""
 
 from __future__ import annotations
 
@@ -46,3 +46,27 @@ def test_describe_keeps_columns_without_values(spark):
     got = {r["column_name"]: r for r in describe_numeric(df, ["a", "b"]).collect()}
     assert got["a"]["count"] == 3 and got["a"]["median"] == 2.0 and got["a"]["q25"] == 1.5
     assert got["b"]["count"] == 0 and got["b"]["median"] is None
+
+
+def test_correlation_matrix_matches_numpy_and_nulls_constant_rates(spark):
+    from touchline.operators.statistics import correlation_matrix
+
+    rng = random.Random(11)
+    # Made-up metric columns: two related, one independent, one constant
+    # non-integer rate (summation rounding must not make it vary), one with nulls.
+    rows = []
+    for i in range(500):
+        x = rng.uniform(0, 90)
+        rows.append((x, 100 - 0.8 * x + rng.gauss(0, 5), rng.uniform(0, 3), 0.1, None if i % 7 == 0 else float(i % 13)))
+    df = spark.createDataFrame(rows, "a double, b double, c double, k double, d double")
+    got = {(r["metric_a"], r["metric_b"]): (r["r"], r["n"]) for r in correlation_matrix(df, ("a", "b", "c", "k", "d")).collect()}
+    assert len(got) == 15
+    kept = np.array([r for r in rows if r[4] is not None], dtype=float)
+    assert {n for _, n in got.values()} == {len(kept)}
+    cols = {"a": 0, "b": 1, "c": 2, "d": 4}
+    for x, i in cols.items():
+        for y, j in cols.items():
+            if (x, y) in got:
+                want = 1.0 if i == j else float(np.corrcoef(kept[:, i], kept[:, j])[0, 1])
+                assert got[(x, y)][0] == pytest.approx(want, abs=1e-9), (x, y)
+    assert all(r is None for (x, y), (r, _) in got.items() if "k" in (x, y))
