@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+WAREHOUSE_KEY = "spark.sql.warehouse.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs cut lineage and keep streaming state there so that a lost executor
-    never loses data. A cluster names it; only when it is unset (a local
-    session, as in tests) is a fresh local folder taken and recorded.
+    never loses data. Where the setting is absent, a folder inside the
+    session's warehouse is used and recorded. On a cluster that only works if
+    the warehouse is shared storage, so a local warehouse is refused there
+    instead of scattering files over the executors' own disks.
     """
     current = spark.conf.get(CHECKPOINT_KEY, None)
     if not current:
-        current = tempfile.mkdtemp(prefix="touchline-")
+        warehouse = spark.conf.get(WAREHOUSE_KEY).rstrip("/")
+        on_this_machine = spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master
+        if not on_this_machine and warehouse.startswith(("file:", "/")):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
+        current = f"{warehouse}/_scratch"
         spark.conf.set(CHECKPOINT_KEY, current)
-    spark.sparkContext.setCheckpointDir(current)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
 
 
