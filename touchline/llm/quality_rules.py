@@ -126,7 +126,10 @@ def judged(docs: DataFrame, text_col: str, rules: dict[str, str], sample_rows: i
 
 def good_documents(docs: DataFrame, *, text_col: str = "text", rules: dict[str, str] | None = None) -> DataFrame:
     """The rows of ``docs`` that ``quality_verdicts`` keeps, with all their columns."""
-    return judged(docs, text_col, rules or RULES, SAMPLE_ROWS).where("kept").select("row.*")
+    # Spark would move a plain filter below the counts and compute them again for each of its terms. It leaves a
+    # filter in place that also reads a row number, which is never negative.
+    numbered = judged(docs, text_col, rules or RULES, SAMPLE_ROWS).withColumn("number", F.monotonically_increasing_id())
+    return numbered.where("kept and number >= 0").select("row.*")
 
 
 def quality_verdicts(
