@@ -14,10 +14,11 @@ Every document is reduced to its set of word shingles and one signature:
    a bucket of n documents gives n - 1 candidate pairs.
 5. **Full sets decide.** A candidate pair is a link only if the shingle sets
    themselves are similar enough.
-6. **What stars cannot see.** Where a bucket still holds more than one
-   component, its members outside the centre's component are compared with
-   the members of the other components, so links that don't touch a centre
-   are found as well.
+6. **Further centres.** Where a bucket still holds more than one component,
+   a few members outside the first centre's component become centres too and
+   are compared with the other components. This is repeated with other
+   centres as long as it finds links, so the pairs compared grow with a
+   bucket's size and not with its square.
 
 Documents with equal sets are one node throughout, so thousands of copies
 cost as much as one document.
@@ -30,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.components import smallest_reachable
@@ -40,11 +41,10 @@ from touchline.session import cut_lineage
 BINS = 256
 ROWS = 6
 BANDS = BINS // ROWS
-#: Long sets of similarity s agree in (1 + s) / 2 of their 256 one-bit bins on average; this many fewer lie more
-#: than five standard deviations below.
-SLACK_BITS = 30
-#: From this many shingles on, nearly all bins hold a value of their own and the one-bit comparison is reliable.
-LONG_SET = 256
+#: Further centres that a bucket gets in each repetition.
+CENTRES = 4
+#: Bytes of centres' shingle sets that are sent to all executors at most; more are joined by a shuffle.
+BROADCAST_BYTES = 32 * 1024 * 1024
 #: Ids up to this many are sent to all executors (8 bytes each); more of them are joined by a shuffle.
 BROADCAST_IDS = 4_000_000
 
@@ -76,8 +76,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 _SIGNED = pa.schema(
-    [("id", pa.int64()), ("n_shingles", pa.int64()), ("same", pa.binary()), ("buckets", pa.list_(pa.int64())),
-     ("bits", pa.list_(pa.int64()))]
+    [("id", pa.int64()), ("n_shingles", pa.int64()), ("same", pa.binary()), ("buckets", pa.list_(pa.int64()))]
 )
 
 
@@ -89,14 +88,13 @@ def _signed(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
             out["id"].append(key)
             out["n_shingles"].append(len(shingles))
             if not len(shingles):
-                for name in ("same", "buckets", "bits"):
-                    out[name].append(None)
+                out["same"].append(None)
+                out["buckets"].append(None)
                 continue
             values = signature(shingles)
             bands = (values[: BANDS * ROWS].reshape(BANDS, ROWS) * _POWERS).sum(axis=1, dtype=np.uint64)
             out["same"].append(xxhash.xxh3_128_digest(shingles.tobytes()))
             out["buckets"].append(mixed(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
-            out["bits"].append(np.packbits((values & np.uint64(1)).astype(bool)).view(np.int64))
         yield batch(out, _SIGNED)
 
 
@@ -123,7 +121,7 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
 
 
 def confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs (a, b)`` whose full shingle sets, read again from ``texts (id, text)``, are similar.
+    """Those of ``pairs (a: centre, b)`` whose full shingle sets, read again from ``texts (id, text)``, are similar.
 
     Only texts that occur in a pair are turned into sets. Their ids go to
     every executor while they are few; beyond ``BROADCAST_IDS`` they are
@@ -133,8 +131,11 @@ def confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     sets = texts.join(ids, "id", "left_semi").select("id", "text")
-    sets = sets.mapInArrow(lambda part: _sets(part, words), "id long, shingles binary")
-    both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
+    sets = cut_lineage(sets.mapInArrow(lambda part: _sets(part, words), "id long, shingles binary"))
+    centres = sets.join(pairs.select(F.col("a").alias("id")).distinct(), "id", "left_semi").toDF("a", "one")
+    if (centres.agg(F.sum(F.octet_length("one"))).first()[0] or 0) <= BROADCAST_BYTES:
+        centres = F.broadcast(centres)
+    both = pairs.join(sets.toDF("b", "other"), "b").join(centres, "a")
     return both.mapInArrow(lambda part: _similar(part, percent), "a long, b long")
 
 
@@ -158,8 +159,7 @@ def near_duplicates(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = cut_lineage(
         texts.mapInArrow(
-            lambda part: _signed(part, words),
-            "id long, n_shingles long, same binary, buckets array<long>, bits array<long>",
+            lambda part: _signed(part, words), "id long, n_shingles long, same binary, buckets array<long>"
         )
     )
     sets = signed.where("same is not null and id is not null")
@@ -173,10 +173,14 @@ def near_duplicates(
     links = cut_lineage(confirmed(texts, stars, words, percent))
     found = smallest_reachable(links)
 
-    rest = _across_components(starred, found, nodes, percent)
-    more = cut_lineage(confirmed(texts, rest, words, percent))
-    if not more.isEmpty():
-        found = smallest_reachable(links.union(more))
+    repetition = 0
+    while True:
+        more = cut_lineage(confirmed(texts, _further_pairs(starred, found, nodes, percent, repetition), words, percent))
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        found = smallest_reachable(links)
+        repetition += 1
 
     component = first.join(found, first.node == found.id, "left").select(
         "same", F.coalesce("component", "node").alias("component_id")
@@ -189,28 +193,23 @@ def near_duplicates(
     return out.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
 
 
-def _across_components(starred: DataFrame, found: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket, lie in different components and have not been compared with its centre.
+def _further_pairs(starred: DataFrame, found: DataFrame, nodes: DataFrame, percent: int, repetition: int) -> DataFrame:
+    """Pairs of a further centre and a member of another component in the same bucket.
 
-    Sets whose sizes alone rule out a link are left out, and so are long sets
-    whose one-bit signatures differ too much.
+    Sets whose sizes alone rule out a link are left out.
     """
-    label = F.coalesce("component", "id").alias("label")
-    placed = starred.join(found, "id", "left").select("bucket", "id", "centre", label)
+    placed = starred.join(found, "id", "left").select("bucket", "id", "centre", F.coalesce("component", "id").alias("label"))
     open_buckets = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    open_buckets = open_buckets.where("low < high").select("bucket")
-    placed = cut_lineage(placed.join(open_buckets, "bucket", "left_semi").where("id <> centre"))
-    about = nodes.select("id", F.col("n_shingles").alias("n"), "bits")
-    placed = placed.join(about, "id")
-    centre_label = found.select(F.col("id").alias("centre"), F.col("component").alias("centre_label"))
-    outside = placed.join(centre_label, "centre", "left").where("label <> coalesce(centre_label, centre)")
-    unequal = sum((F.bit_count(F.col("x.bits")[k].bitwiseXOR(F.col("y.bits")[k])) for k in range(BINS // 64)), F.lit(0))
-    most_unequal = BINS * (100 - percent) // 200 + SLACK_BITS
+    placed = placed.join(open_buckets.where("low < high").select("bucket"), "bucket", "left_semi").where("id <> centre")
+    placed = cut_lineage(placed.join(nodes.select("id", F.col("n_shingles").alias("n")), "id"))
+    first = found.select(F.col("id").alias("centre"), F.col("component").alias("first_label"))
+    outside = placed.join(first, "centre", "left").where("label <> coalesce(first_label, centre)")
+    turn = Window.partitionBy("bucket").orderBy(F.xxhash64("id", "bucket", F.lit(repetition)), "id")
+    centres = outside.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= CENTRES)
     return (
-        outside.alias("x")
+        centres.alias("x")
         .join(placed.alias("y"), "bucket")
         .where(f"x.label <> y.label and least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {percent}")
-        .where((F.least("x.n", "y.n") < LONG_SET) | (unequal <= most_unequal))
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
         .distinct()
     )
