@@ -35,27 +35,34 @@ COVER = np.array([True, True, False, True, False, False, False])
 ANCHOR = PASSAGE - PERIOD + 1
 
 _HASHES = WordHashes()
-#: ``settled``: known from the row's own batch to recur; the row then travels under a key of its own.
-_ROWS = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("place", pa.int32()), ("settled", pa.bool_())])
+#: ``spot`` is twice the window's place, plus 1 if the row's own batch already shows that the window recurs.
+_ROWS = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("spot", pa.int64())])
 
 
 def _rows(keys: list[np.ndarray], ids: list[int], places: list[np.ndarray], earlier_only: bool) -> pa.RecordBatch:
-    """One batch's rows, with those settled that share their key with another (or a smaller) id of the batch."""
+    """One batch's windows, in the order of the texts.
+
+    Windows that recur under another (or only under a smaller) id of the
+    batch are settled. All but one row of a settled window travel under a key
+    of their own document instead of the window's.
+    """
     key = np.concatenate([np.empty(0, np.uint64), *keys])
     own = np.repeat(np.array(ids, np.int64), [len(k) for k in keys])
-    place = np.concatenate([np.empty(0, np.int32), *places]).astype(np.int32)
+    place = np.concatenate([np.empty(0, np.int64), *places]).astype(np.int64)
+    if not len(key):
+        return batch({"key": [], "id": [], "spot": []}, _ROWS)
     order = np.lexsort((own, key))
-    key, own, place = key[order], own[order], place[order]
-    start = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.empty(0, np.int64)
+    start = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
     size = np.diff(np.append(start, len(key)))
-    first = np.repeat(own[start], size)
-    settled = own != first
-    if not earlier_only and len(key):
-        settled |= np.repeat(own[start + size - 1] != own[start], size)
-    scattered = settled.copy()
-    scattered[start] = False
-    key = np.where(scattered, mixed(key + own.view(np.uint64) + place.astype(np.uint64)), key)
-    return batch({"key": key.view(np.int64), "id": own, "place": place, "settled": settled}, _ROWS)
+    low, high = own[order[start]], own[order[start + size - 1]]
+    settled = np.empty(len(key), bool)
+    settled[order] = own[order] != np.repeat(low, size)
+    if not earlier_only:
+        settled[order] |= np.repeat(low != high, size)
+    moved = settled.copy()
+    moved[order[start]] = False
+    key = np.where(moved, mixed(own.view(np.uint64)), key)
+    return batch({"key": key.view(np.int64), "id": own, "spot": 2 * place + settled}, _ROWS)
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,6 +80,10 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in batches:
         keys, places = [], []
         for text, anchors in zip(raw_texts(part.column("text")), part.column("places")):
+            if not anchors.is_valid:
+                keys.append(np.empty(0, np.uint64))
+                places.append(np.empty(0, np.int64))
+                continue
             hashes = window_hashes(_HASHES.of(text.split()), PASSAGE)
             near = np.zeros(len(hashes) + PERIOD, bool)
             at = anchors.values.to_numpy()
@@ -81,7 +92,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = np.flatnonzero(near[: len(hashes)])
             keys.append(hashes[place])
             places.append(place)
-        yield _rows(keys, part.column("id").to_pylist(), places, earlier_only=True)
+        yield _rows(keys, part.column("id").fill_null(0).to_pylist(), places, earlier_only=True)
 
 
 _REST = pa.schema([("id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())])
@@ -118,16 +129,19 @@ def without_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """
     small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    named = texts.where("id is not null")
-    row = "key long, id long, place int, settled boolean"
+    row = "key long, id long, spot long"
     same_key = Window.partitionBy("key")
 
-    anchors = named.mapInArrow(_anchors, row)
-    recurring = anchors.withColumns({"low": F.min("id").over(same_key), "high": F.max("id").over(same_key)})
-    shared = recurring.where("settled or low < high").groupBy("id").agg(F.collect_list("place").alias("places"))
+    def places(recurring: DataFrame) -> DataFrame:
+        return recurring.groupBy("id").agg(F.collect_list(F.expr("cast(spot div 2 as int)")).alias("places"))
+
+    def with_text(found: DataFrame) -> DataFrame:
+        # The same left join both times, so that Spark shuffles the texts once.
+        return texts.join(found, "id", "left").select("id", "text", "places")
 
-    windows = texts.join(shared, "id").select("id", "text", "places").mapInArrow(_windows, row)
-    earlier = windows.withColumn("low", F.min("id").over(same_key)).where("settled or low < id")
-    removed = earlier.groupBy("id").agg(F.collect_list("place").alias("places"))
-    rest = texts.join(removed, "id", "left").select("id", "text", "places")
+    anchors = texts.where("id is not null").mapInArrow(_anchors, row)
+    shared = anchors.withColumns({"low": F.min("id").over(same_key), "high": F.max("id").over(same_key)})
+    windows = with_text(places(shared.where("spot % 2 = 1 or low < high"))).mapInArrow(_windows, row)
+    earlier = windows.withColumn("low", F.min("id").over(same_key))
+    rest = with_text(places(earlier.where("spot % 2 = 1 or low < id")))
     return rest.mapInArrow(_rest, "id long, n_words long, n_removed long, kept_text string").withColumnRenamed("id", id_col)
