@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
-from factory import frame, raw_rows
+from factory import frame, league_rows
 from touchline.functions.numeric import round_half_even, whole_number
 from touchline.operators import cleaning
 
@@ -36,7 +37,7 @@ def test_rounding_matches_numpy(spark):
 
 
 def test_float_positions_become_integers_and_names_are_trimmed(spark):
-    rows = raw_rows(20)
+    rows = league_rows(20)
     rows[3]["position"] = "4.0"
     rows[5]["team_name"] = "  Team 6\t"
     rows[7]["team_name"] = 'AS "Quoted" Çity'
@@ -48,15 +49,15 @@ def test_float_positions_become_integers_and_names_are_trimmed(spark):
 
 
 def test_duplicate_keeps_first_in_load_order(spark):
-    rows = raw_rows(10)
+    rows = league_rows(10)
     later = dict(rows[0], row_id=100, loaded_at=rows[0]["loaded_at"] + dt.timedelta(days=1), points="99")
     got = clean_rows(spark, rows + [later])
-    assert len(got) == 10 and 100 not in got and got[0]["points"] == 20
+    assert len(got) == 10 and 100 not in got and got[0]["points"] == int(rows[0]["points"])
     assert report(spark, rows + [later])["duplicates"] == 1
 
 
 def test_broken_first_copy_loses_both_copies(spark):
-    rows = raw_rows(10)
+    rows = league_rows(10)
     rows[0]["position"] = None
     later = dict(rows[0], row_id=100, loaded_at=rows[0]["loaded_at"] + dt.timedelta(days=1), position="1")
     got = clean_rows(spark, rows + [later])
@@ -66,7 +67,7 @@ def test_broken_first_copy_loses_both_copies(spark):
 
 
 def test_row_with_two_missing_columns_counts_once_under_the_first(spark):
-    rows = raw_rows(10)
+    rows = league_rows(10)
     rows[2]["team_name"] = None
     rows[2]["goals_against"] = "n/a"
     rows[4]["games_played"] = ""
@@ -77,16 +78,16 @@ def test_row_with_two_missing_columns_counts_once_under_the_first(spark):
 
 
 def test_missing_average_is_recomputed(spark):
-    rows = raw_rows(5)
+    rows = league_rows(5)
     rows[0]["goals_against_avg"] = None
     rows[0]["goals_against"] = "30"
     got = clean_rows(spark, rows)
-    assert got[0]["goals_against_avg"] == pytest.approx(0.789)
+    assert got[0]["goals_against_avg"] == 3.75  # 30 goals in 8 games
     assert report(spark, rows)["recomputed"] == 1
 
 
 def test_business_rules_are_reported_not_applied(spark):
-    rows = raw_rows(5)
+    rows = league_rows(5)
     rows[0]["goals_against"] = "-1"
     rows[2]["games_played"] = "0"
     rows[3]["season"] = 1899
@@ -99,7 +100,7 @@ def test_business_rules_are_reported_not_applied(spark):
 
 
 def test_null_season_counts_as_unexpected_and_is_its_own_group(spark):
-    rows = raw_rows(4) + raw_rows(3, season=None, start_id=50)
+    rows = league_rows(4) + league_rows(3, season=None, start_id=50)
     for r in rows[4:]:
         r["team_id"] += 100
     got = clean_rows(spark, rows)
@@ -107,27 +108,35 @@ def test_null_season_counts_as_unexpected_and_is_its_own_group(spark):
     assert report(spark, rows)["unexpected_season"] == 3
 
 
+def scores(rows):
+    """Distance of each row's goals against from the mean, in sample standard deviations."""
+    values = [int(r["goals_against"]) for r in rows]
+    mean, spread = statistics.mean(values), statistics.stdev(values)
+    return {r["row_id"]: (v - mean) / spread for r, v in zip(rows, values)}
+
+
 def test_extreme_goals_against_is_an_outlier(spark):
-    rows = raw_rows(18)
+    rows = league_rows(18)
     rows[0]["goals_against"] = "999"
     got = clean_rows(spark, rows)
-    assert got[0]["goals_against_is_outlier"] is True
-    assert got[0]["goals_against_zscore"] == pytest.approx(4.003, abs=1e-3)
+    assert [i for i, r in got.items() if r["goals_against_is_outlier"]] == [0]
+    assert {i: r["goals_against_zscore"] for i, r in got.items()} == pytest.approx(scores(rows), abs=1e-3)
 
 
-def test_evenly_spaced_values_have_no_outlier(spark):
-    got = clean_rows(spark, raw_rows(18))
+def test_an_ordinary_season_has_no_outlier(spark):
+    rows = league_rows(18)
+    got = clean_rows(spark, rows)
     assert not any(r["goals_against_is_outlier"] for r in got.values())
-    assert max(abs(r["goals_against_zscore"]) for r in got.values()) == pytest.approx(1.592, abs=1e-3)
+    assert {i: r["goals_against_zscore"] for i, r in got.items()} == pytest.approx(scores(rows), abs=1e-3)
 
 
 def test_one_row_group_has_zero_zscore(spark):
-    got = clean_rows(spark, raw_rows(1))
+    got = clean_rows(spark, league_rows(1))
     assert got[0]["goals_against_zscore"] == 0.0
 
 
 def test_completeness_score_is_a_share(spark):
-    rows = raw_rows(10)
+    rows = league_rows(10)
     rows[1]["points"] = "NaN"
     rows[1]["goals_for"] = "junk"
     got = clean_rows(spark, rows)
@@ -136,14 +145,14 @@ def test_completeness_score_is_a_share(spark):
 
 
 def test_clean_data_is_untouched(spark):
-    rows = raw_rows(10)
+    rows = league_rows(10)
     rep = report(spark, rows)
     assert rep["rows_dropped"] == 0 and rep["duplicates"] == 0 and rep["outliers"] == 0
     assert cleaning.clean_rejects(frame(spark, rows)).count() == 0
 
 
 def test_cleaning_is_idempotent_on_its_own_output(spark):
-    rows = raw_rows(12)
+    rows = league_rows(12)
     rows[2]["team_name"] = "  padded  "
     once = cleaning.clean_standings(frame(spark, rows))
     text = once.select(*[F.col(c).cast("string") if c not in ("row_id", "season", "team_id") else F.col(c) for c in once.columns if c in frame(spark, rows).columns])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from factory import frame, raw_rows
+from factory import frame, league_rows
 from touchline.config import Settings
 from touchline.functions.stats import correlation_p_value
 from touchline.operators import features, statistics, summary
@@ -14,9 +14,9 @@ CASE = [(1, 1, 24, 8, 20), (2, 2, 18, 6, 10), (3, 3, 12, 4, 10), (4, 4, 0, 0, 30
 
 
 def case_frame(spark):
-    rows = raw_rows(4, games=10)
+    rows = league_rows(4)
     for r, (team, pos, pts, wins, ga) in zip(rows, CASE):
-        r.update(team_id=team, position=str(pos), points=str(pts), wins=str(wins), goals_against=str(ga),
+        r.update(team_id=team, position=str(pos), points=str(pts), wins=str(wins), goals_against=str(ga), games_played="10",
                  goals_against_avg=f"{ga / 10:.3f}")
     return frame(spark, rows)
 
@@ -57,18 +57,28 @@ def test_statistics_of_the_case(spark, feats):
 
 
 def test_year_on_year_spans_gaps_and_skips_teams_without_id(spark):
-    a = raw_rows(3, season=2019, start_id=0)
-    b = raw_rows(3, season=2021, start_id=10)
+    a = league_rows(3, season=2019, start_id=0)
+    b = league_rows(3, season=2021, start_id=10)
     b[0]["goals_against"] = "35"
     b[2]["team_id"] = None
     got = {(r["season"], r["team_id"]): r["ga_change_yoy"] for r in features.features_from_raw(frame(spark, a + b)).collect()}
-    assert got[(2019, 1)] is None
-    assert got[(2021, 1)] == 35 - 20
+    team = a[0]["team_id"]
+    assert got[(2019, team)] is None
+    assert got[(2021, team)] == 35 - int(a[0]["goals_against"])
     assert got[(2021, None)] is None
 
 
+def test_a_points_deduction_moves_the_title_but_not_the_defence(spark):
+    plain, deducted = (features.features_from_raw(frame(spark, rows)) for rows in (
+        league_rows(6), league_rows(6, deducted={league_rows(6)[0]["team_id"]: 50})
+    ))
+    ranks = [{r["team_id"]: r["defensive_rank"] for r in f.collect()} for f in (plain, deducted)]
+    champions = [{r["team_id"] for r in f.where("is_champion = 1").collect()} for f in (plain, deducted)]
+    assert ranks[0] == ranks[1] and not champions[0] & champions[1]
+
+
 def test_constant_inputs_give_null_correlations(spark):
-    rows = raw_rows(6)
+    rows = league_rows(6)
     for r in rows:
         r["goals_against"] = "30"
     feats = features.features_from_raw(frame(spark, rows))
@@ -78,7 +88,7 @@ def test_constant_inputs_give_null_correlations(spark):
 
 
 def test_empty_table_gives_empty_results(spark):
-    empty = frame(spark, raw_rows(3)).limit(0)
+    empty = frame(spark, league_rows(3)).limit(0)
     feats = features.features_from_raw(empty)
     assert feats.count() == 0
     assert summary.hypothesis_summary(feats).count() == 0

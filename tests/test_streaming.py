@@ -39,7 +39,7 @@ def test_streamed_ingest_and_summary_equal_batch(spark, landing, tmp_path):
     ingest_stream.start_ingest(spark, land, leagues, out, f"{out}/_ck", with_summary=True, max_files=1).awaitTermination()
     assert_same_rows(rows_of_spark(ingest_stream.ingest_view(spark, out)), rows_of_spark(jobs.ingest_standings(spark, sf)))
     rows = ingest.ingest_rows(spark.read.parquet(f"{sf}/payloads.parquet"), leagues).withColumn(
-        "row_id", F.col("payload_id") * 1_000_000 + F.col("entry_index"))
+        "row_id", F.xxhash64("payload_id", "entry_index"))
     order = ingest_stream.STREAM_ORDER
     expected = summary.hypothesis_summary(features.features_from_raw(rows, order=order), order=order)
     assert_same_rows(rows_of_spark(ingest_stream.summary_view(spark, out)),

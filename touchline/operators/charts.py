@@ -15,7 +15,6 @@ from touchline.functions.labels import short_label
 from touchline.functions.numeric import trim_space
 from touchline.operators import findings, statistics
 from touchline.operators.groups import first_in_order
-from touchline.operators.profiling import _checked
 
 PROFILE_METRICS = {
     "avg_ga": ("goals_against", True),
@@ -24,8 +23,6 @@ PROFILE_METRICS = {
     "avg_ppg": ("points_per_game", False),
     "avg_def_rank": ("defensive_rank", True),
 }
-# Season labels are calendar based: a pivot over them stays narrow.
-MAX_PIVOT_LABELS = 1_000
 
 
 def top4_profile(features: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -122,8 +119,7 @@ def champion_rank_pivot(summary: DataFrame) -> DataFrame:
     checked = cells.withColumn(
         "__ok", F.assert_true(F.col("__n") == 1, F.lit("a league and season label hold two titles"))
     )
-    labels_df = _checked(summary.select("season_label").distinct(), MAX_PIVOT_LABELS, "season labels")
-    labels = sorted(r[0] for r in labels_df.collect() if r[0] is not None)
+    labels = sorted(r[0] for r in summary.select("season_label").distinct().collect() if r[0] is not None)
     return (
         checked.filter(F.col("__ok").isNull())
         .groupBy("league_key")

@@ -96,68 +96,42 @@ def champion_ga_trend(summary: DataFrame, settings: Settings = DEFAULT) -> DataF
     )
 
 
+def figure_lines(table: DataFrame, section: str, item: str | None, formats: dict[str, str]) -> DataFrame:
+    """``(section, item, line)``: each row's figures as ``name=value``, in the given number formats.
+
+    ``item`` is a column padded to 12 characters at the line's start; without
+    one, every figure is a line of its own under its name.
+    """
+    shown = {name: F.format_string(f"{name}={form}", F.col(name)) for name, form in formats.items()}
+    if item is None:
+        each = F.array(*[F.struct(F.lit(name).alias("item"), line.alias("line")) for name, line in shown.items()])
+        return table.select(F.lit(section).alias("section"), F.inline(each))
+    key = F.rpad(F.col(item), F.greatest(F.lit(12), F.length(item)), " ")
+    line = F.concat_ws("  ", key, *shown.values())
+    return table.select(F.lit(section).alias("section"), F.col(item).alias("item"), line.alias("line"))
+
+
 def format_findings(
     summary: DataFrame, spearman: DataFrame, pearson: DataFrame, quality: DataFrame
 ) -> DataFrame:
     """The findings and cleaning counts as text lines: (section, item, line).
 
     Fixed-point percentages and means, league keys padded to 12 characters,
-    p-values to 4 places or in scientific notation. Quality lines appear only
-    for counts above zero.
+    p-values to 4 places or in scientific notation. Of the counts of problems
+    only those above zero are listed.
     """
-    rates = title_hit_rates(summary)
-    head = rates.select(
-        F.lit("1 title hit rates").alias("section"),
-        F.explode(
-            F.array(
-                F.struct(F.lit("best").alias("item"), F.format_string("Champion had rank-1 defence in %.1f%% of seasons", "pct_rank1").alias("line")),
-                F.struct(F.lit("top3").alias("item"), F.format_string("Champion had top-3 defence in %.1f%% of seasons", "pct_top3").alias("line")),
-            )
-        ).alias("l"),
-    )
-    per_league = league_breakdown(summary).select(
-        F.lit("1 league breakdown").alias("section"),
-        F.struct(
-            F.col("league_key").alias("item"),
-            F.format_string("%-12s: rank1=%.2f%%, avg rank=%.2f, avg GA=%.2f", "league_key", "rank1_pct", "avg_def_rank", "avg_ga").alias("line"),
-        ).alias("l"),
+    problems = ("duplicates", "bad_position", "negative_ga", "zero_games", "unexpected_season")
+    found = quality.select("final_rows", "rows_dropped", *[F.nullif(F.col(c), F.lit(0)).alias(c) for c in problems])
+    parts = (
+        figure_lines(title_hit_rates(summary), "titles", None, {"pct_rank1": "%.1f%%", "pct_top3": "%.1f%%"}),
+        figure_lines(
+            league_breakdown(summary), "leagues", "league_key",
+            {"rank1_pct": "%.2f%%", "avg_def_rank": "%.2f", "avg_ga": "%.2f"},
+        ),
+        figure_lines(spearman, "rank correlation", "league_key", {"spearman_rho": "%.3f", "p_value": "%.4f", "significant": "%s"}),
+        figure_lines(pearson, "overall correlation", None, {"r": "%.3f", "p": "%.4e"}),
     )
-    rho = spearman.select(
-        F.lit("2 rank correlation").alias("section"),
-        F.struct(
-            F.col("league_key").alias("item"),
-            F.format_string(
-                "%-12s: rho=%.3f, p=%.4f -> %s",
-                "league_key",
-                "spearman_rho",
-                "p_value",
-                F.when(F.col("significant"), "significant").otherwise("not significant"),
-            ).alias("line"),
-        ).alias("l"),
-    )
-    overall = pearson.select(
-        F.lit("3 goals against and points").alias("section"),
-        F.struct(
-            F.lit("all").alias("item"),
-            F.format_string("Pearson r (goals against vs points, all leagues): r=%.3f, p=%.4e", "r", "p").alias("line"),
-        ).alias("l"),
-    )
-    q = quality.select(
-        F.lit("0 cleaning").alias("section"),
-        F.explode(
-            F.array(
-                F.struct(F.lit("done").alias("item"), F.format_string("Cleaning complete: %d rows (%d dropped)", "final_rows", "rows_dropped").alias("line")),
-                F.struct(F.lit("duplicates").alias("item"), F.when(F.col("duplicates") > 0, F.format_string("Removed %d duplicate rows", "duplicates")).alias("line")),
-                F.struct(F.lit("bad_position").alias("item"), F.when(F.col("bad_position") > 0, F.format_string("%d rows with invalid position", "bad_position")).alias("line")),
-                F.struct(F.lit("negative_ga").alias("item"), F.when(F.col("negative_ga") > 0, F.format_string("%d rows with negative goals_against", "negative_ga")).alias("line")),
-                F.struct(F.lit("zero_games").alias("item"), F.when(F.col("zero_games") > 0, F.format_string("%d rows with games_played <= 0", "zero_games")).alias("line")),
-                F.struct(F.lit("unexpected_season").alias("item"), F.when(F.col("unexpected_season") > 0, F.format_string("%d rows with unexpected season", "unexpected_season")).alias("line")),
-            )
-        ).alias("l"),
-    )
-    out = q
-    for part in (head, per_league, rho, overall):
+    out = figure_lines(found, "cleaning", None, dict.fromkeys(found.columns, "%d")).filter("line not like '%=null'")
+    for part in parts:
         out = out.unionByName(part)
-    return out.select("section", F.col("l.item").alias("item"), F.col("l.line").alias("line")).filter(
-        F.col("line").isNotNull()
-    )
+    return out

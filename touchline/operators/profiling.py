@@ -11,9 +11,6 @@ from touchline import config as C
 from touchline.functions.numeric import trim_space, whole_number
 from touchline.operators.ordering import running_total
 
-# Distinct seasons are calendar years: a grid against them stays small.
-MAX_GRID_SEASONS = 10_000
-
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ("row_id",)) -> list[str]:
     return [c for c, t in df.dtypes if t in ("bigint", "int", "double", "float", "smallint") and c not in exclude]
@@ -133,33 +130,28 @@ def quantiles_of_placed(placed: DataFrame, key: str, value: str, probabilities:
     )
 
 
-def coverage_matrix(clean: DataFrame) -> DataFrame:
-    """Rows per observed league x observed season, zero-filled over every pair of the two sets."""
+def season_counts(clean: DataFrame) -> DataFrame:
+    """Rows per observed league and season; rows without a season don't count."""
     seasoned = clean.filter(F.col("season").isNotNull())
-    counts = seasoned.groupBy("league_key", "season").agg(F.count(F.lit(1)).alias("teams"))
-    grid = observed_grid(seasoned)
-    return grid.join(counts, ["league_key", "season"], "left").select(
-        "league_key", "season", F.coalesce(F.col("teams"), F.lit(0)).cast("bigint").alias("teams")
-    )
+    return seasoned.groupBy("league_key", "season").agg(F.count(F.lit(1)).cast("bigint").alias("teams"))
 
 
-def observed_grid(rows: DataFrame) -> DataFrame:
-    """Every observed league paired with every observed season.
+def observed_grid(counts: DataFrame) -> DataFrame:
+    """Every observed league paired with every observed season, from the table of league-season counts."""
+    return counts.select("league_key").distinct().crossJoin(counts.select("season").distinct())
 
-    The season side holds calendar years, so it is small; its size is checked
-    before it is broadcast against the league keys.
-    """
-    leagues = rows.select("league_key").distinct()
-    seasons = rows.select("season").distinct()
-    return leagues.crossJoin(F.broadcast(_checked(seasons, MAX_GRID_SEASONS, "seasons")))
+
+def coverage_matrix(clean: DataFrame) -> DataFrame:
+    """Rows per observed league x observed season, zero-filled over every pair of the two sets."""
+    counts = season_counts(clean)
+    return observed_grid(counts).join(counts, ["league_key", "season"], "left").fillna(0, ["teams"])
 
 
 def coverage_gaps(clean: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """League-seasons with no rows: of observed leagues x seasons, or of an ``expected`` grid."""
-    seasoned = clean.filter(F.col("season").isNotNull())
-    grid = expected.select("league_key", "season") if expected is not None else observed_grid(seasoned)
-    present = seasoned.select("league_key", "season").distinct()
-    return grid.join(present, ["league_key", "season"], "left_anti")
+    counts = season_counts(clean)
+    grid = expected.select("league_key", "season") if expected is not None else observed_grid(counts)
+    return grid.join(counts, ["league_key", "season"], "left_anti")
 
 
 def preview(df: DataFrame, order: Sequence[str] = C.LOAD_ORDER, rows: int = 5) -> DataFrame:
@@ -216,11 +208,3 @@ def approx_team_counts(raw: DataFrame, relative_error: float = 0.01) -> DataFram
     return typed.groupBy("league_key").agg(
         F.approx_count_distinct("team_id", relative_error).cast("bigint").alias("teams_est")
     )
-
-
-def _checked(df: DataFrame, limit: int, what: str) -> DataFrame:
-    """``df`` after checking that it has at most ``limit`` rows (one small count job)."""
-    n = df.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"{what}: {n} rows is more than the {limit} allowed for a broadcast grid")
-    return df

@@ -30,40 +30,18 @@ def payloads_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payloads")
 
 
-# Lazily built plans shared by the jobs of one session and data folder. Only the
-# plan is kept (no data): building a deep plan from Python costs many calls into
-# the JVM, and many jobs start from the same feature rows.
-_PLANS: dict[tuple, DataFrame] = {}
-
-
-def _shared(spark: SparkSession, data_dir: str, what: str, settings: Settings, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, id(spark), data_dir, what, settings)
-    if key not in _PLANS:
-        _PLANS[key] = build()
-    return _PLANS[key]
-
-
 def feature_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Feature rows with their load order, from the stored raw standings."""
-    return _shared(
-        spark, data_dir, "features", settings,
-        lambda: features.features_from_raw(raw_standings(spark, data_dir), settings),
-    )
+    return features.features_from_raw(raw_standings(spark, data_dir), settings)
 
 
 def summary_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return _shared(
-        spark, data_dir, "summary", settings,
-        lambda: summary.hypothesis_summary(feature_rows(spark, data_dir, settings), settings.top_n),
-    )
+    return summary.hypothesis_summary(feature_rows(spark, data_dir, settings), settings.top_n)
 
 
 def clean_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Clean standings in the published column order."""
-    return _shared(
-        spark, data_dir, "clean", settings,
-        lambda: cleaning.clean_standings(raw_standings(spark, data_dir), settings),
-    )
+    return cleaning.clean_standings(raw_standings(spark, data_dir), settings)
 
 
 # -- cleaning ---------------------------------------------------------------

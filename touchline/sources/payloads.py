@@ -1,75 +1,17 @@
 """Landed standings API answers: parsing, triage and flattening.
 
 A payload is one JSON answer of the standings endpoint, stored as text with
-its request (league id, season), its cache key and when it landed. Bodies
-are parsed with a declared schema (never inferred), so unused fields are
-skipped by the JSON reader and each body is parsed once.
+its request (league id, season), its cache key and when it landed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from touchline.functions.keys import cache_file_name, payload_key
 from touchline.functions.labels import season_label, standing_flag
-from touchline.functions.numeric import round_half_even, safe_ratio, trim_space
-
-CORRUPT = "_corrupt_record"
-
-_GOALS_AGAINST = T.StructType([T.StructField("against", T.LongType())])
-ENTRY = T.StructType(
-    [
-        T.StructField("rank", T.LongType()),
-        T.StructField("team", T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])),
-        T.StructField("points", T.LongType()),
-        T.StructField("goalsDiff", T.LongType()),
-        T.StructField(
-            "all",
-            T.StructType(
-                [
-                    T.StructField("played", T.LongType()),
-                    T.StructField("win", T.LongType()),
-                    T.StructField("draw", T.LongType()),
-                    T.StructField("lose", T.LongType()),
-                    T.StructField(
-                        "goals",
-                        T.StructType([T.StructField("for", T.LongType()), T.StructField("against", T.LongType())]),
-                    ),
-                ]
-            ),
-        ),
-        T.StructField("home", T.StructType([T.StructField("goals", _GOALS_AGAINST)])),
-        T.StructField("away", T.StructType([T.StructField("goals", _GOALS_AGAINST)])),
-    ]
-)
-# The parts of a standings answer the jobs read. ``errors`` is kept as raw JSON
-# text, so an empty object or list can be told from a real error.
-BODY = T.StructType(
-    [
-        T.StructField("errors", T.StringType()),
-        T.StructField(
-            "response",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField(
-                            "league",
-                            T.StructType(
-                                [
-                                    T.StructField("season", T.LongType()),
-                                    T.StructField("standings", T.ArrayType(T.ArrayType(ENTRY))),
-                                ]
-                            ),
-                        )
-                    ]
-                )
-            ),
-        ),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
-)
+from touchline.functions.numeric import round_half_even, safe_ratio, trim_space, whole_number
 
 MALFORMED = "malformed"
 API_ERROR = "api_error"
@@ -77,34 +19,66 @@ WRONG_SHAPE = "wrong_shape"
 SUPERSEDED = "superseded"
 
 
+def _at(value: Column, path: str, kind: str = "string") -> Column:
+    return F.try_variant_get(value, path, kind)
+
+
+def _entry(e: Column) -> Column:
+    """One table entry; each figure is read by the whole-number rule, so ``12``, ``12.0`` and ``"12"`` are alike."""
+
+    def figure(path: str) -> Column:
+        return whole_number(_at(e, path))
+
+    def against(place: str) -> Column:
+        return F.struct(F.struct(figure(f"$.{place}.goals.against").alias("against")).alias("goals"))
+
+    return F.struct(
+        figure("$.rank").alias("rank"),
+        F.struct(figure("$.team.id").alias("id"), _at(e, "$.team.name").alias("name")).alias("team"),
+        figure("$.points").alias("points"),
+        figure("$.goalsDiff").alias("goalsDiff"),
+        F.struct(
+            *[figure(f"$.all.{name}").alias(name) for name in ("played", "win", "draw", "lose")],
+            F.struct(*[figure(f"$.all.goals.{name}").alias(name) for name in ("for", "against")]).alias("goals"),
+        ).alias("all"),
+        against("home").alias("home"),
+        against("away").alias("away"),
+    )
+
+
 def parse_bodies(payloads: DataFrame) -> DataFrame:
-    """Payload rows with ``__body`` parsed by the declared schema.
+    """Payload rows with ``__body``: ``valid``, ``errors`` (JSON text), ``season`` and the first standings ``table``.
 
-    A body that is not valid JSON keeps its text in ``__body._corrupt_record``.
+    Validity, shape and types are judged one after the other. A body counts
+    as valid if it is one JSON value and nothing else; inside brackets, text
+    after the value either breaks the syntax or adds a second element. A
+    field of another type than expected is NULL and spoils nothing else.
     """
-    parsed = F.from_json(
-        F.col("body"), BODY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    )
-    return payloads.withColumn("__body", parsed)
+    json = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    parts = payloads.withColumn("__json", json)
+    v = F.col("__json")
+    return parts.withColumn(
+        "__body",
+        F.struct(
+            F.coalesce(F.size(_at(v, "$", "array<variant>")) == 1, F.lit(False)).alias("valid"),
+            _at(v, "$[0].errors").alias("errors"),
+            whole_number(_at(v, "$[0].response[0].league.season")).alias("season"),
+            F.transform(_at(v, "$[0].response[0].league.standings[0]", "array<variant>"), _entry).alias("table"),
+        ),
+    ).drop("__json")
 
 
 def first_table(body: str = "__body") -> Column:
-    """``response[0].league.standings[0]``, NULL when any step is missing."""
-    return F.get(F.get(F.col(f"{body}.response"), 0)["league"]["standings"], 0)
+    """``response[0].league.standings[0]``, NULL when any step is missing or of another type."""
+    return F.col(f"{body}.table")
 
 
 def body_flags(body: str = "__body") -> dict[str, Column]:
     """Malformed, API-error and wrong-shape tests of a parsed body."""
     errors = F.regexp_replace(F.col(f"{body}.errors"), r"\s", "")
-    malformed = F.col(body).isNull() | F.col(f"{body}.{CORRUPT}").isNotNull()
-    api_error = (
-        errors.isNotNull()
-        & (F.substring(errors, 1, 1).isin("{", "["))
-        & ~errors.isin("{}", "[]")
-    )
     return {
-        "malformed": malformed,
-        "api_error": F.coalesce(api_error, F.lit(False)),
+        "malformed": ~F.col(f"{body}.valid"),
+        "api_error": F.coalesce(errors.rlike(r"^[{\[]") & ~errors.isin("{}", "[]"), F.lit(False)),
         "wrong_shape": first_table(body).isNull(),
     }
 
@@ -230,14 +204,13 @@ def flatten_entries(accepted: DataFrame) -> DataFrame:
 def key_audit(payloads: DataFrame) -> DataFrame:
     """Each payload's key and file name checked against its request, and its body's season."""
     expected = payload_key("league_id", "season")
-    body_season = F.get(F.col("__body.response"), 0)["league"]["season"]
     parsed = parse_bodies(payloads)
     return parsed.select(
         "payload_id",
         expected.alias("expected_key"),
         F.coalesce(F.col("payload_key") == expected, F.lit(False)).alias("key_ok"),
         F.coalesce(F.col("file_name") == cache_file_name("payload_key"), F.lit(False)).alias("file_ok"),
-        F.when(F.col(f"__body.{CORRUPT}").isNull(), body_season).alias("body_season"),
+        F.when(F.col("__body.valid"), F.col("__body.season")).alias("body_season"),
         F.col("season").alias("__season"),
     ).select(
         "payload_id", "expected_key", "key_ok", "file_ok", "body_season",

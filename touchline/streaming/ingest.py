@@ -102,7 +102,7 @@ def summarise_touched(
 ) -> None:
     """Recompute the title summary of the league-seasons a batch touched and store it as a version."""
     rows = current_rows(spark, out_dir).join(touched, GROUP, "left_semi")
-    ordered = rows.withColumn("row_id", F.col("payload_id") * F.lit(1_000_000) + F.col("entry_index"))
+    ordered = rows.withColumn("row_id", F.xxhash64("payload_id", "entry_index"))
     feats = feature_ops.features_from_raw(ordered, settings, STREAM_ORDER)
     summ = summary_ops.hypothesis_summary(feats, settings.top_n, STREAM_ORDER)
     write_batch(summ, out_dir, "summary_versions", batch_id)
