@@ -15,10 +15,11 @@ Every document is reduced to its set of word shingles and one signature:
 5. **Full sets decide.** A candidate pair is a link only if the shingle sets
    themselves are similar enough.
 6. **Further centres.** Where a bucket still holds more than one component,
-   a few members outside the first centre's component become centres too and
-   are compared with the other components. This is repeated with other
-   centres as long as it finds links, so the pairs compared grow with a
-   bucket's size and not with its square.
+   two members outside the first centre's component become centres too and
+   are compared with the other components. So the pairs compared grow with a
+   bucket's size, not with its square; a link is missed only if neither of its
+   ends is a centre in any of the buckets that they share, nor linked by way
+   of one.
 
 Documents with equal sets are one node throughout, so thousands of copies
 cost as much as one document.
@@ -41,10 +42,10 @@ from touchline.session import cut_lineage
 BINS = 256
 ROWS = 6
 BANDS = BINS // ROWS
-#: Further centres that a bucket gets in each repetition.
-CENTRES = 4
+#: Further centres of a bucket that holds several components.
+CENTRES = 2
 #: Bytes of centres' shingle sets that are sent to all executors at most; more are joined by a shuffle.
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 8 * 1024 * 1024
 #: Ids up to this many are sent to all executors (8 bytes each); more of them are joined by a shuffle.
 BROADCAST_IDS = 4_000_000
 
@@ -173,14 +174,9 @@ def near_duplicates(
     links = cut_lineage(confirmed(texts, stars, words, percent))
     found = smallest_reachable(links)
 
-    repetition = 0
-    while True:
-        more = cut_lineage(confirmed(texts, _further_pairs(starred, found, nodes, percent, repetition), words, percent))
-        if more.isEmpty():
-            break
-        links = links.union(more)
-        found = smallest_reachable(links)
-        repetition += 1
+    more = cut_lineage(confirmed(texts, _further_pairs(starred, found, nodes, percent), words, percent))
+    if not more.isEmpty():
+        found = smallest_reachable(links.union(more))
 
     component = first.join(found, first.node == found.id, "left").select(
         "same", F.coalesce("component", "node").alias("component_id")
@@ -193,7 +189,7 @@ def near_duplicates(
     return out.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
 
 
-def _further_pairs(starred: DataFrame, found: DataFrame, nodes: DataFrame, percent: int, repetition: int) -> DataFrame:
+def _further_pairs(starred: DataFrame, found: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of a further centre and a member of another component in the same bucket.
 
     Sets whose sizes alone rule out a link are left out.
@@ -204,7 +200,7 @@ def _further_pairs(starred: DataFrame, found: DataFrame, nodes: DataFrame, perce
     placed = cut_lineage(placed.join(nodes.select("id", F.col("n_shingles").alias("n")), "id"))
     first = found.select(F.col("id").alias("centre"), F.col("component").alias("first_label"))
     outside = placed.join(first, "centre", "left").where("label <> coalesce(first_label, centre)")
-    turn = Window.partitionBy("bucket").orderBy(F.xxhash64("id", "bucket", F.lit(repetition)), "id")
+    turn = Window.partitionBy("bucket").orderBy(F.xxhash64("id", "bucket"), "id")
     centres = outside.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= CENTRES)
     return (
         centres.alias("x")
