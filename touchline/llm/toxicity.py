@@ -63,7 +63,7 @@ def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def telling_features(rows: list[np.ndarray], toxic: np.ndarray, least: int = 3) -> np.ndarray:
+def telling_features(rows: list[np.ndarray], toxic: np.ndarray, least: int = 5) -> np.ndarray:
     """Features that mark toxic texts: in ``least`` of them or more, and ten times as frequent as elsewhere."""
     inside, n_in = np.unique(np.concatenate([r for r, t in zip(rows, toxic) if t] or [[]]), return_counts=True)
     outside, n_out = np.unique(np.concatenate([r for r, t in zip(rows, toxic) if not t] or [[]]), return_counts=True)
@@ -71,7 +71,7 @@ def telling_features(rows: list[np.ndarray], toxic: np.ndarray, least: int = 3)
     _, a, b = np.intersect1d(inside, outside, assume_unique=True, return_indices=True)
     elsewhere[a] = n_out[b]
     share_in = n_in / max(toxic.sum(), 1)
-    share_out = (elsewhere + 0.5) / max((~toxic).sum(), 1)
+    share_out = (elsewhere + 1) / max((~toxic).sum(), 1)
     return inside[(n_in >= least) & (share_in >= 10 * share_out)].astype(np.int64)
 
 
