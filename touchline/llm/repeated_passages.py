@@ -33,6 +33,8 @@ PERIOD = 7
 #: Perfect difference cover: every difference modulo 7 is one between two of these.
 COVER = np.array([True, True, False, True, False, False, False])
 ANCHOR = PASSAGE - PERIOD + 1
+#: Anchors travel as 48 bits: a chance match only means that a few windows more are hashed in full.
+SPARE_BITS = np.uint64(16)
 
 _HASHES = WordHashes()
 #: ``spot`` is twice the window's place, plus 1 if the row's own batch already shows that the window recurs.
@@ -71,7 +73,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in raw_texts(part.column(1)):
             hashes = window_hashes(_HASHES.of(text.split()), ANCHOR)
             place = np.flatnonzero(np.resize(COVER, len(hashes)))
-            keys.append(hashes[place])
+            keys.append(hashes[place] >> SPARE_BITS)
             places.append(place)
         yield _rows(keys, part.column(0).to_pylist(), places, earlier_only=False)
 
