@@ -129,7 +129,9 @@ def find_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
             F.when(F.expr(linkable), F.sha2("text", 256)).alias("same"),
         )
     )
-    joined = found.join(linked_parts(found, scope), "same", "left")
+    # Texts without linkable parts stay out of the join; their missing key would gather them in one task.
+    joined = found.where("same is not null").join(linked_parts(found, scope), "same", "left")
+    joined = joined.unionByName(found.where("same is null"), allowMissingColumns=True)
     added = F.expr(
         """filter(coalesce(linked, array()), s ->
              not exists(base, b -> b.start <= s.start and b.end >= s.end))"""
