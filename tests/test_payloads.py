@@ -128,7 +128,8 @@ def test_archive_keeps_only_current_accepted(landed, tmp_path):
     arch = ingest.archive_rows(payloads)
     assert {r["payload_id"] for r in arch.collect()} == {1, 2, 7}
     path = ingest.write_archive(arch, str(tmp_path / "archive"))
-    assert payloads.sparkSession.read.json(path).count() == 3
+    landed_bodies = {(r["payload_key"], r["body"]) for r in arch.collect()}
+    assert {tuple(r) for r in ingest.read_archive(payloads.sparkSession, path).collect()} == landed_bodies
 
 
 def test_ingest_matches_a_plain_python_reading(spark):

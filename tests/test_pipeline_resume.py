@@ -1,23 +1,59 @@
-"""The stored full run resumes: a second run finds every stage done and keeps its tables."""
+"""The stored full run resumes at the stage that was cut short, and runs again when its input changes."""
 
 from __future__ import annotations
 
 import os
+import shutil
+
+import pytest
 
 from conftest import data_root
 from touchline.plans import pipeline
-from touchline.sources.tables import path_exists
+from touchline.sources.tables import path_exists, write_table
+
+
+def _run(spark, data, out):
+    return {r["stage"]: r for r in pipeline.run_all_steps(spark, data, out).collect()}
 
 
-def test_second_run_finds_every_stage_done(spark, tmp_path):
-    data = os.path.join(data_root(), "sf0.001")
+def _statuses(stages):
+    return [stages[name]["status"] for name in ("plan", "ingest", "process", "report")]
+
+
+def test_run_resumes_and_follows_its_input(spark, tmp_path, monkeypatch):
+    data = str(tmp_path / "data")
+    os.makedirs(data)
+    for name in ("standings_raw", "payloads", "leagues"):
+        os.makedirs(f"{data}/{name}")
+        shutil.copyfile(os.path.join(data_root(), "sf0.001", f"{name}.parquet"), f"{data}/{name}/first.parquet")
     out = str(tmp_path / "run")
-    first = {r["stage"]: (r["status"], r["rows"]) for r in pipeline.run_all_steps(spark, data, out).collect()}
-    assert set(first) == {"plan", "ingest", "process", "report"}
-    assert all(status == "ran" for status, _ in first.values())
-    second = {r["stage"]: (r["status"], r["rows"]) for r in pipeline.run_all_steps(spark, data, out).collect()}
-    assert all(status == "done before" for status, _ in second.values())
-    assert {k: v[1] for k, v in second.items()} == {k: v[1] for k, v in first.items()}
+
+    def stop_before_quality_report(df, out_dir, name):
+        if name == "quality_report":
+            raise RuntimeError("stopped")
+        return write_table(df, out_dir, name)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(pipeline, "write_table", stop_before_quality_report)
+        with pytest.raises(RuntimeError, match="stopped"):
+            _run(spark, data, out)
+    first = _run(spark, data, out)
+    assert _statuses(first) == ["done before", "done before", "ran", "ran"]
+    assert path_exists(spark, os.path.join(os.path.dirname(first["process"]["path"]), "quality_report", "_SUCCESS"))
+
+    second = _run(spark, data, out)
+    assert _statuses(second) == ["done before"] * 4
+    assert {k: (v["rows"], v["path"]) for k, v in second.items()} == {k: (v["rows"], v["path"]) for k, v in first.items()}
+
+    shutil.copyfile(f"{data}/payloads/first.parquet", f"{data}/payloads/second.parquet")
+    assert _statuses(_run(spark, data, out)) == ["ran"] * 4
+
+
+def test_stored_table_is_never_replaced(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="already exists"):
+        write_table(spark.range(5), str(tmp_path), "numbers")
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 3
 
 
 def test_path_exists_asks_the_file_system(spark, tmp_path):

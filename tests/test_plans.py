@@ -9,8 +9,8 @@ import pytest
 from conftest import data_root
 from touchline.plans import jobs
 
-ROW_JOBS = ["clean_standings", "engineer_features", "hypothesis_summary", "spearman_by_league", "box_stats",
-            "payload_triage", "ingest_standings", "describe_numeric"]
+ROW_JOBS = ["clean_rows", "feature_rows", "summary_rows", "spearman_by_league", "box_stats",
+            "payload_triage", "ingested_rows", "describe_numeric"]
 
 
 def plan_text(df) -> str:
@@ -24,7 +24,7 @@ def test_no_python_in_the_plan(spark, name):
 
 
 def test_features_shuffle_rows_a_bounded_number_of_times(spark):
-    plan = plan_text(jobs.engineer_features(spark, os.path.join(data_root(), "sf0.001")))
+    plan = plan_text(jobs.feature_rows(spark, os.path.join(data_root(), "sf0.001")))
     assert plan.count("Exchange") <= 12
 
 
@@ -35,7 +35,7 @@ def _depth(line: str) -> int:
 
 def test_no_window_over_whole_league_seasons_of_rows(spark):
     """Every window over a league-season reads an aggregate (a small value table), never raw rows."""
-    df = jobs.engineer_features(spark, os.path.join(data_root(), "sf0.001"))
+    df = jobs.feature_rows(spark, os.path.join(data_root(), "sf0.001"))
     lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
     checked = 0
     for i, line in enumerate(lines):

@@ -54,3 +54,23 @@ def test_streamed_clean_equals_batch_and_restart_repeats_nothing(spark, landing,
     assert_same_rows(rows_of_spark(clean_stream.clean_view(spark, out)), expected)
     clean_stream.start_clean(spark, land, out, f"{out}/_ck", max_files=1).awaitTermination()
     assert_same_rows(rows_of_spark(clean_stream.clean_view(spark, out)), expected)
+
+
+def test_stream_cut_off_within_a_batch_goes_on_from_there(spark, landing, tmp_path, monkeypatch):
+    """A batch that stored some of its parts before the stop is replayed without repeating them."""
+    sf, land = landing
+    leagues = spark.read.parquet(f"{sf}/leagues.parquet")
+    out = str(tmp_path / "out")
+    write = ingest_stream.write_batch
+
+    def stop_in_second_batch(df, out_dir, table, batch_id):
+        if batch_id == 1 and table == "rows":
+            raise RuntimeError("stopped")
+        write(df, out_dir, table, batch_id)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest_stream, "write_batch", stop_in_second_batch)
+        with pytest.raises(Exception, match="stopped"):
+            ingest_stream.start_ingest(spark, land, leagues, out, f"{out}/_ck", max_files=1).awaitTermination()
+    ingest_stream.start_ingest(spark, land, leagues, out, f"{out}/_ck", max_files=1).awaitTermination()
+    assert_same_rows(rows_of_spark(ingest_stream.ingest_view(spark, out)), rows_of_spark(jobs.ingest_standings(spark, sf)))

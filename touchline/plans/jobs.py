@@ -2,7 +2,9 @@
 
 These are the entry points a data team schedules. Each reads the stored
 tables it needs (``standings_raw``, ``payloads``, ``leagues``) from
-``data_dir`` and returns a lazy DataFrame; nothing is collected.
+``data_dir`` and returns a DataFrame; no rows are collected. Jobs whose result
+is a table of the processing chain store it in a new folder below the shared
+scratch folder and return the stored table.
 """
 
 from __future__ import annotations
@@ -13,9 +15,9 @@ from pyspark.sql import functions as F
 from touchline.config import DEFAULT, Settings
 from touchline.operators import charts, cleaning, features, findings, ingest, model, profiling, statistics, summary
 from touchline.plans import pipeline
-from touchline.session import scratch_path
+from touchline.session import job_path, scratch_path
 from touchline.sources import payloads as payload_sources
-from touchline.sources.tables import read_table
+from touchline.sources.tables import read_table, write_table
 
 
 def raw_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,12 @@ def payloads_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payloads")
 
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to a folder of its own and read back."""
+    spark = table.sparkSession
+    return spark.read.parquet(write_table(table, scratch_path(spark, "tables"), name))
+
+
 def feature_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Feature rows with their load order, from the stored raw standings."""
     return features.features_from_raw(raw_standings(spark, data_dir), settings)
@@ -44,12 +52,17 @@ def clean_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT)
     return cleaning.clean_standings(raw_standings(spark, data_dir), settings)
 
 
+def ingested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw standings rows of the current accepted payloads."""
+    return ingest.ingest_standings(payloads_table(spark, data_dir), leagues_table(spark, data_dir))
+
+
 # -- cleaning ---------------------------------------------------------------
 
 
 def clean_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, de-duplicated, complete standings rows with outlier flags and completeness."""
-    return clean_rows(spark, data_dir)
+    return _stored(clean_rows(spark, data_dir), "standings_clean")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +95,12 @@ def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean standings with defensive ranks, medians, rates, efficiency and yearly change."""
-    return _features(spark, data_dir)
+    return _stored(_features(spark, data_dir), "standings_features")
 
 
 def hypothesis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per league-season: the champion and how its defence ranked."""
-    return summary_rows(spark, data_dir)
+    return _stored(summary_rows(spark, data_dir), "hypothesis_summary")
 
 
 def top_n_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +280,7 @@ def order_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All chart tables together, as (chart, row as JSON)."""
-    feats = feature_rows(spark, data_dir)
+    feats = _stored(feature_rows(spark, data_dir), "feature_rows")
     return charts.chart_datasets_long(
         charts.chart_datasets(feats, summary.hypothesis_summary(feats), leagues_table(spark, data_dir))
     )
@@ -299,8 +312,7 @@ def payload_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat raw standings rows from the current accepted payloads of tracked leagues."""
-    rows = ingest.ingest_standings(payloads_table(spark, data_dir), leagues_table(spark, data_dir))
-    return ingest.require_rows(rows)
+    return ingest.require_rows(_stored(ingested_rows(spark, data_dir), "standings_raw"))
 
 
 def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,14 +322,17 @@ def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_accepted_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current accepted payload of each request, exactly as landed."""
-    return ingest.archive_rows(payloads_table(spark, data_dir))
+    archive = _stored(ingest.archive_rows(payloads_table(spark, data_dir)), "accepted_payloads")
+    ingest.write_archive(archive, scratch_path(spark, "archive"))
+    return archive
 
 
 def upsert_raw_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """File rows merged with API rows, API league-seasons replacing file ones whole."""
-    return ingest.upsert_raw_standings(
+    merged = ingest.upsert_raw_standings(
         raw_standings(spark, data_dir), payloads_table(spark, data_dir), leagues_table(spark, data_dir)
     )
+    return _stored(merged, "standings_raw_merged")
 
 
 # -- top-four classifier --------------------------------------------------------
@@ -363,13 +378,13 @@ def league_slice(spark: SparkSession, data_dir: str, league_key: str | None = No
 
 def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three headline findings as (finding, league_key, metric, value) rows."""
-    feats = feature_rows(spark, data_dir)
+    feats = _stored(feature_rows(spark, data_dir), "feature_rows")
     return pipeline.findings_table(feats.select(*_feature_columns()), summary.hypothesis_summary(feats))
 
 
 def format_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings and cleaning counts rendered as text lines."""
-    feats = feature_rows(spark, data_dir)
+    feats = _stored(feature_rows(spark, data_dir), "feature_rows")
     summ = summary.hypothesis_summary(feats)
     plain = feats.select(*_feature_columns())
     return findings.format_findings(
@@ -390,6 +405,6 @@ def refresh_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.refresh_after_upsert(spark, data_dir, scratch_path(spark, "refreshed"))
 
 
-def run_all_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Plan, ingest, process and report, resumable at each stage."""
-    return pipeline.run_all_steps(spark, data_dir, scratch_path(spark, "run"))
+    return pipeline.run_all_steps(spark, data_dir, out_dir or job_path(spark, "run", data_dir))

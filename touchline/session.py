@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder under the shared folder where a resumable job over ``data_dir`` keeps its state."""
+    return f"{shared_dir(spark)}/{name}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable, not executor-local)."""
     shared_dir(df.sparkSession)

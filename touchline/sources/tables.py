@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -45,14 +46,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def table_version(table: DataFrame) -> str:
+    """A short text that changes when files of a stored table are added, removed or rewritten.
+
+    It is made from the files' paths, sizes and times, which Spark adds up
+    without reading any column.
+    """
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    found = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return f"{found[0]}:{found[1]}"
+
+
 def write_table(df: DataFrame, out_dir: str, name: str, *, partition_by: tuple[str, ...] = ()) -> str:
-    """Overwrite table ``name`` in ``out_dir`` as Parquet and return its path.
+    """Store table ``name`` as a new Parquet folder in ``out_dir`` and return its path.
 
-    Overwriting (never appending) makes every stage safe to rerun: a retried
-    or repeated run leaves the same stored table.
+    A stored table is never replaced or added to: if the folder exists, the
+    write is refused. Each run therefore writes to a folder of its own.
     """
     path = f"{out_dir.rstrip('/')}/{name}"
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -60,7 +72,7 @@ def write_table(df: DataFrame, out_dir: str, name: str, *, partition_by: tuple[s
 
 
 def write_csv(df: DataFrame, out_dir: str, name: str) -> str:
-    """Overwrite a headed CSV copy of a table, for exchange with other tools."""
+    """Store a headed CSV copy of a table in a new folder, for exchange with other tools."""
     path = f"{out_dir.rstrip('/')}/{name}_csv"
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.option("header", True).option("escape", '"').csv(path)
     return path

@@ -1,8 +1,8 @@
 """Streaming ingest of landed payloads, and the streamed title summary.
 
 Payloads are read as a file stream. Each micro-batch is written to its own
-folder (``batch_id=N``), overwriting that folder, so a batch replayed after a
-restart leaves exactly the same files: nothing is lost (the checkpoint
+folder (``batch_id=N``) exactly once, also if it is replayed after a restart:
+nothing is lost (the checkpoint
 records what was read) and nothing is repeated. The raw table is the
 *current view* of the folders: for each payload key only the payload with the
 largest ``fetched_at`` (then ``payload_id``) counts, whichever batch brought
@@ -27,7 +27,7 @@ from touchline.operators import features as feature_ops
 from touchline.operators import summary as summary_ops
 from touchline.operators.ingest import INGEST_COLUMNS
 from touchline.sources import payloads as P
-from touchline.streaming.files import read_stream, versioned_view, write_batch
+from touchline.streaming.files import read_batches, read_stream, versioned_view, write_batch
 
 # Load order of streamed rows: when the answer landed, then its id and entry.
 STREAM_ORDER = ("fetched_at", "payload_id", "entry_index")
@@ -54,11 +54,11 @@ def ingest_batch(batch: DataFrame, leagues: DataFrame, out_dir: str, batch_id: i
 
 def current_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The raw table: rows of the current payload of every key landed so far."""
-    landed = spark.read.parquet(f"{out_dir}/landed")
+    landed = read_batches(spark, out_dir, "landed")
     winners = landed.groupBy("payload_key").agg(
         F.max(F.struct("fetched_at", "payload_id")).alias("__w")
     ).select(F.col("__w.payload_id").alias("payload_id"))
-    rows = spark.read.parquet(f"{out_dir}/rows")
+    rows = read_batches(spark, out_dir, "rows")
     return rows.join(winners, "payload_id", "left_semi")
 
 
