@@ -32,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.components import smallest_reachable
@@ -42,8 +42,6 @@ from touchline.session import cut_lineage
 BINS = 256
 ROWS = 6
 BANDS = BINS // ROWS
-#: Further centres of a bucket that holds several components.
-CENTRES = 2
 #: Bytes of centres' shingle sets that are sent to all executors at most; more are joined by a shuffle.
 BROADCAST_BYTES = 8 * 1024 * 1024
 #: Ids up to this many are sent to all executors (8 bytes each); more of them are joined by a shuffle.
@@ -192,6 +190,9 @@ def near_duplicates(
 def _further_pairs(starred: DataFrame, found: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs of a further centre and a member of another component in the same bucket.
 
+    A bucket's two further centres are the first and the last of its outside
+    members in a random order, so that they come from one partial aggregate
+    and each member is joined once, to both.
     Sets whose sizes alone rule out a link are left out.
     """
     placed = starred.join(found, "id", "left").select("bucket", "id", "centre", F.coalesce("component", "id").alias("label"))
@@ -200,12 +201,8 @@ def _further_pairs(starred: DataFrame, found: DataFrame, nodes: DataFrame, perce
     placed = cut_lineage(placed.join(nodes.select("id", F.col("n_shingles").alias("n")), "id"))
     first = found.select(F.col("id").alias("centre"), F.col("component").alias("first_label"))
     outside = placed.join(first, "centre", "left").where("label <> coalesce(first_label, centre)")
-    turn = Window.partitionBy("bucket").orderBy(F.xxhash64("id", "bucket"), "id")
-    centres = outside.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= CENTRES)
-    return (
-        centres.alias("x")
-        .join(placed.alias("y"), "bucket")
-        .where(f"x.label <> y.label and least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {percent}")
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .distinct()
-    )
+    centre = F.struct(F.xxhash64("id", "bucket").alias("turn"), "id", "label", "n")
+    centres = outside.groupBy("bucket").agg(F.array(F.min(centre), F.max(centre)).alias("centres"))
+    unlike = f"filter(centres, c -> c.label <> label and least(c.n, n) * 100 >= greatest(c.n, n) * {percent})"
+    pairs = placed.join(centres, "bucket").select(F.explode(F.expr(unlike)).alias("centre"), F.col("id").alias("b"))
+    return pairs.select(F.col("centre.id").alias("a"), "b").distinct()
