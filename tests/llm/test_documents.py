@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from touchline.llm import byte_bpe, line_quality, toxicity
+from touchline.llm import near_duplicates as near
 from touchline.llm.decontamination import benchmark_leaks
 from touchline.llm.near_duplicates import near_duplicates
 from touchline.llm.quality_rules import good_documents, quality_verdicts
@@ -70,6 +71,19 @@ def test_near_duplicate_components(docs, words):
     assert got == {i: (sizes[i], c, c == i) for i, c in expected.items()}
 
 
+@pytest.mark.parametrize("block", [250_000, 20_000])
+def test_links_between_members_of_a_large_bucket(spark, monkeypatch, block):
+    """Most forms of a template are too unlike to be linked, but for the two with the fewest changes."""
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", block)
+    rng, found = random.Random(11), {}
+    for first in (0, 1000, 2000):
+        for i in range(first, first + 250):
+            places = rng.sample(range(1, 200, 2), 5 if i - first in (120, 240) else 9)
+            found[i] = " ".join(f"form{i}-{k}" if k in places else f"w{first + k}" for k in range(201))
+    got = near_duplicates(frame(spark, found, repeat=False), words=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == brute.components(found, 2, 80)
+
+
 def test_repeated_passages_are_removed(docs):
     got = without_repeats(docs).collect()
     assert len(got) == docs.count()

@@ -14,12 +14,11 @@ Every document is reduced to its set of word shingles and one signature:
    a bucket of n documents gives n - 1 candidate pairs.
 5. **Full sets decide.** A candidate pair is a link only if the shingle sets
    themselves are similar enough.
-6. **Further centres.** Where a bucket still holds more than one component,
-   two members outside the first centre's component become centres too and
-   are compared with the other components. So the pairs compared grow with a
-   bucket's size, not with its square; a link is missed only if neither of its
-   ends is a centre in any of the buckets that they share, nor linked by way
-   of one.
+6. **Members among themselves.** Where the documents paired with one centre
+   still belong to more than one component, all of them are compared with each
+   other, so every pair that shares a bucket is either linked already or has
+   been decided by its full sets. Large groups are dealt out in blocks, and
+   each pair of blocks is compared in one piece without a row for each pair.
 
 Documents with equal sets are one node throughout, so thousands of copies
 cost as much as one document.
@@ -28,6 +27,8 @@ cost as much as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,8 @@ BANDS = BINS // ROWS
 BROADCAST_BYTES = 8 * 1024 * 1024
 #: Ids up to this many are sent to all executors (8 bytes each); more of them are joined by a shuffle.
 BROADCAST_IDS = 4_000_000
+#: Shingles in a block of a group on average (8 bytes each); two blocks are compared at a time.
+BLOCK_SHINGLES = 250_000
 
 _HASHES = WordHashes()
 _DONORS = np.argsort(np.random.default_rng(20).random((BINS, BINS)), axis=1)
@@ -119,18 +122,21 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs (a: centre, b)`` whose full shingle sets, read again from ``texts (id, text)``, are similar.
+def sets_of(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``(id, shingles)``: the full shingle sets of those ``texts (id, text)`` whose id is in ``ids``.
 
-    Only texts that occur in a pair are turned into sets. Their ids go to
-    every executor while they are few; beyond ``BROADCAST_IDS`` they are
-    joined by a shuffle.
+    The ids go to every executor while they are few; beyond ``BROADCAST_IDS``
+    they are joined by a shuffle.
     """
-    ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    ids = cut_lineage(ids.distinct())
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    sets = texts.join(ids, "id", "left_semi").select("id", "text")
-    sets = cut_lineage(sets.mapInArrow(lambda part: _sets(part, words), "id long, shingles binary"))
+    found = texts.join(ids, "id", "left_semi").select("id", "text")
+    return cut_lineage(found.mapInArrow(lambda part: _sets(part, words), "id long, shingles binary"))
+
+
+def confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs (a: centre, b)`` whose full shingle sets are similar."""
     centres = sets.join(pairs.select(F.col("a").alias("id")).distinct(), "id", "left_semi").toDF("a", "one")
     if (centres.agg(F.sum(F.octet_length("one"))).first()[0] or 0) <= BROADCAST_BYTES:
         centres = F.broadcast(centres)
@@ -167,12 +173,13 @@ def near_duplicates(
     members = nodes.select("id", F.explode("buckets").alias("bucket"))
 
     centres = members.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    starred = cut_lineage(members.join(centres, "bucket").select("bucket", "id", "centre"))
-    stars = starred.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-    links = cut_lineage(confirmed(texts, stars, words, percent))
+    stars = members.join(centres, "bucket").where("id <> centre")
+    stars = cut_lineage(stars.select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct())
+    sets = sets_of(texts, stars.select(F.explode(F.array("a", "b")).alias("id")), words)
+    links = cut_lineage(confirmed(sets, stars, percent))
     found = smallest_reachable(links)
 
-    more = cut_lineage(confirmed(texts, _further_pairs(starred, found, nodes, percent), words, percent))
+    more = cut_lineage(links_among_members(stars, found, nodes.select("id", "n_shingles"), sets, percent))
     if not more.isEmpty():
         found = smallest_reachable(links.union(more))
 
@@ -187,22 +194,78 @@ def near_duplicates(
     return out.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
 
 
-def _further_pairs(starred: DataFrame, found: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a further centre and a member of another component in the same bucket.
+def links_among_members(
+    stars: DataFrame, found: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int
+) -> DataFrame:
+    """Links between documents of different components that were paired with the same centre.
+
+    A group of n blocks gives n (n + 1) / 2 pairs of blocks, each compared in
+    one task, and every document is sent to n of them. Links that would only
+    join what another link of the same two blocks has joined are left out.
+    """
+    label = F.coalesce("component", "id").alias("label")
+    placed = stars.select(F.col("a").alias("centre"), F.col("b").alias("id")).join(found, "id", "left").join(sizes, "id")
+    placed = cut_lineage(placed.select("centre", "id", label, "n_shingles"))
+    groups = placed.groupBy("centre").agg(
+        F.min("label").alias("low"),
+        F.max("label").alias("high"),
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"),
+    )
+    dealt = placed.join(groups.where("low < high"), "centre").select(
+        "centre", "id", "label", F.expr("pmod(xxhash64(id), blocks)").alias("block"), F.expr("explode(sequence(0, blocks - 1))").alias("other")
+    )
+    cell = ["centre", "low", "high"]
+    dealt = dealt.select("centre", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "label")
+    return (
+        dealt.join(sets, "id")
+        .select(*cell, "block", "id", "label", "shingles")
+        .repartition(*cell)
+        .sortWithinPartitions(*cell)
+        .mapInArrow(lambda part: _compared(part, percent), "a long, b long")
+    )
+
+
+def _compared(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links within each run of rows with the same centre and pair of blocks."""
+    rows = (row for part in batches for row in zip(*(column.to_pylist() for column in part.columns)))
+    for (_, low, high), cell in groupby(rows, key=itemgetter(0, 1, 2)):
+        block, ids, labels, sets = zip(*(row[3:] for row in cell))
+        links = linked_members(np.array(block), np.array(labels), [np.frombuffer(s, np.uint64) for s in sets], low == high, percent)
+        if links:
+            yield batch({"a": [ids[x] for x, _ in links], "b": [ids[y] for _, y in links]}, _LINKS)
+
+
+def linked_members(
+    block: np.ndarray, labels: np.ndarray, sets: list[np.ndarray], within: bool, percent: int
+) -> list[tuple[int, int]]:
+    """Places of similar sets with different labels, in one block or (if not ``within``) across two.
 
-    A bucket's two further centres are the first and the last of its outside
-    members in a random order, so that they come from one partial aggregate
-    and each member is joined once, to both.
-    Sets whose sizes alone rule out a link are left out.
+    Labels joined by a link count as one from then on.
     """
-    placed = starred.join(found, "id", "left").select("bucket", "id", "centre", F.coalesce("component", "id").alias("label"))
-    open_buckets = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    placed = placed.join(open_buckets.where("low < high").select("bucket"), "bucket", "left_semi").where("id <> centre")
-    placed = cut_lineage(placed.join(nodes.select("id", F.col("n_shingles").alias("n")), "id"))
-    first = found.select(F.col("id").alias("centre"), F.col("component").alias("first_label"))
-    outside = placed.join(first, "centre", "left").where("label <> coalesce(first_label, centre)")
-    centre = F.struct(F.xxhash64("id", "bucket").alias("turn"), "id", "label", "n")
-    centres = outside.groupBy("bucket").agg(F.array(F.min(centre), F.max(centre)).alias("centres"))
-    unlike = f"filter(centres, c -> c.label <> label and least(c.n, n) * 100 >= greatest(c.n, n) * {percent})"
-    pairs = placed.join(centres, "bucket").select(F.explode(F.expr(unlike)).alias("centre"), F.col("id").alias("b"))
-    return pairs.select(F.col("centre.id").alias("a"), "b").distinct()
+    names, counts = np.unique(labels, return_counts=True)
+    if len(names) < 2:
+        return []
+    labels, links = labels.copy(), []
+    sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    held = np.zeros(len(distinct), np.int32)
+    # Every pair with two labels has an end outside the commonest one.
+    for x in np.flatnonzero(labels != names[counts.argmax()]):
+        open_ = (labels != labels[x]) & (100 * np.minimum(sizes, sizes[x]) >= percent * np.maximum(sizes, sizes[x]))
+        others = np.flatnonzero(open_ if within else open_ & (block != block[x]))
+        if not len(others):
+            continue
+        own = codes[starts[x] : ends[x]]
+        held[own] = 1
+        if 8 * len(others) < len(sets):
+            shared = np.array([held[codes[starts[y] : ends[y]]].sum() for y in others])
+        else:
+            shared = np.add.reduceat(held[codes], starts)[others]
+        held[own] = 0
+        for y in others[100 * shared >= percent * (sizes[x] + sizes[others] - shared)]:
+            if labels[y] != labels[x]:
+                links.append((int(x), int(y)))
+                labels[labels == labels[y]] = labels[x]
+    return links
