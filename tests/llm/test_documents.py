@@ -139,6 +139,19 @@ def test_benchmark_questions_with_other_numbers_are_found(spark):
     assert got == {(1, 1): True, (2, 1): False}
 
 
+def test_benchmark_questions_with_added_words_are_found(spark):
+    words = [f"word{k}" for k in range(60)]
+    named = [*words[:30], "Anna", *words[31:]]
+    short = "the old keeper asked whether Anna had seen the small boat leave"
+    items = spark.createDataFrame([(1, " ".join(named)), (2, short)], "item_id long, text string")
+    found = {
+        1: " ".join([*named[:30], "Mary", "Ann", *named[31:]]), 2: " ".join([*named[:28], "really", *named[28:]]),
+        3: " ".join([*named[:27], *named[28:]]), 4: short.replace("Anna", "Mary Ann Smith"), 5: " ".join(named[:30]),
+    }
+    got = {(r["doc_id"], r["item_id"]): r["verbatim"] for r in benchmark_leaks(frame(spark, found), items).collect()}
+    assert got == {(1, 1): False, (2, 1): True, (3, 1): True, (4, 2): False}
+
+
 def test_models_learn_held_out_labels(spark):
     rng = random.Random(3)
     rows, labels = [], []
