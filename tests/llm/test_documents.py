@@ -152,6 +152,18 @@ def test_benchmark_questions_with_added_words_are_found(spark):
     assert got == {(1, 1): False, (2, 1): True, (3, 1): True, (4, 2): False}
 
 
+def test_benchmark_items_without_a_template_are_found_word_for_word(spark):
+    texts = {
+        1: "Who wrote Pride and Prejudice?", 2: "3 5 8 13 21 34 55 89 144 233", 3: "WHICH RIVER FLOWS THROUGH THE CITY OF PRAGUE TODAY",
+        4: "Then Mary Ann Smith bought some red apples", 5: " ",
+    }
+    items = spark.createDataFrame(list(texts.items()), "item_id long, text string")
+    found = {i: f"{prose(i, 20)} {text} {prose(i + 50, 20)}" for i, text in texts.items()}
+    found |= {6: "Who wrote Sense and Sensibility?", 7: "3 5 8 13 21 34 55 89 144 234", 8: "Then Berta bought some red apples"}
+    got = {(r["doc_id"], r["item_id"]): r["verbatim"] for r in benchmark_leaks(frame(spark, found), items).collect()}
+    assert got == {(1, 1): True, (2, 2): True, (3, 3): True, (4, 4): True, (8, 4): False}
+
+
 def test_models_learn_held_out_labels(spark):
     rng = random.Random(3)
     rows, labels = [], []

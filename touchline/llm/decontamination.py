@@ -8,8 +8,9 @@ Texts are compared as templates:
    name words is one name, so "Mary Ann" can stand for "Anna".
 2. **Template windows.** Eight consecutive canonical words, at least half of
    them literal, are hashed and joined with the windows of the benchmark.
-3. **Whole windows.** If only the length of its names made a question too short
-   for a template window, its whole template is one.
+3. **Whole windows.** A question with one such window or none is also a window
+   over its whole length, word for word. If only the length of its names made
+   it too short for a template window, its whole template is one as well.
 4. **Slot consistency.** Windows that line up with the same question are taken
    together, also where added or dropped words shift the rest of the line. If
    each value of the question is replaced by one and the same value everywhere,
@@ -112,8 +113,8 @@ def _windows(
     """Template windows of each text; only those in the sorted array ``wanted`` if there is one.
 
     ``widths`` are the (width, literal) of whole windows to look for. Without
-    it the texts are questions, and those that their names made too short
-    give their own whole window.
+    it the texts are questions, and those with less than two template windows
+    give their own whole windows.
     """
     for part in batches:
         out: dict[str, list] = {f.name: [] for f in _WINDOWS}
@@ -134,6 +135,8 @@ def _windows(
                 edge = [k for k in {1, len(canonical) - 1} if k < len(canonical) and canonical[k] == NAME_HASH]
                 value = value.copy()
                 value[edge] |= np.uint64(1)
+                if total < 2:
+                    own = [(len(single), True)]
                 if len(canonical) < WIDTH <= len(single) and int((~slot).sum()) >= WIDTH // 2:
                     own.append((len(canonical), False))
             for width, literal in own:
@@ -230,8 +233,8 @@ def benchmark_leaks(
 
     Returns ``id_col``, ``item_col``, ``share`` (per cent of the item's
     template windows found in line) and ``verbatim`` (false if slots have
-    other values). An item shorter than a window, or with too few literal
-    words, can't be found. Null texts and rows without an id match nothing;
+    other values). An item too short for a template, or with too few literal
+    words, is only found word for word; a blank one never. Null texts and rows without an id match nothing;
     repeated rows give one pair; an empty table on either side gives none.
     Other columns are ignored.
     """
