@@ -128,6 +128,14 @@ def test_secrets_and_linked_credentials(spark):
     assert clean[1] == "id [secret] and then [secret] end" and clean[2] == found[2] and clean[6] is None
 
 
+def test_a_long_endpoint_completes_the_secret_after_it(spark):
+    # The address and the key are made up for the test.
+    weak = "wJ" * 20
+    found = {n: f"https://store.example/{'a-' * n} {weak}" for n in (10, 130, 300, 900)}
+    got = {r["doc_id"]: [KINDS[s["kind"]] for s in r["all_spans"]] for r in find_secrets(frame(spark, found, repeat=False)).collect()}
+    assert got == dict.fromkeys(found, ["linked_secret"])
+
+
 def test_benchmark_questions_with_other_numbers_are_found(spark):
     question = "In the harbour Anna sold 12 boxes for 30 dollars while rain fell on the roof and 12 gulls watched her leave"
     items = spark.createDataFrame([(1, question, 0), (2, None, 0), (3, "too short", 0)], "item_id long, text string, id int")

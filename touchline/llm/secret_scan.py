@@ -83,8 +83,8 @@ def linked_parts(found: DataFrame, scope: int) -> DataFrame:
     """``(same, linked)``: for each text the weak secrets and endpoints that complete a credential.
 
     An interval join: parts are dealt to stretches of ``scope`` characters,
-    and a weak part meets the identifiers of its own and the two neighbouring
-    stretches. Each distinct text is joined once, however many copies it has.
+    and a weak part meets the identifiers that reach into its own stretches or
+    the two neighbouring ones. Each distinct text is joined once, however many copies it has.
     """
     texts = found.where("same is not null").dropDuplicates(["same"])
     weak = texts.select("same", F.explode(F.concat("weak", "endpoints")).alias("part"))
@@ -92,7 +92,7 @@ def linked_parts(found: DataFrame, scope: int) -> DataFrame:
     secret, endpoint = KINDS.index("linked_secret"), KINDS.index("linked_endpoint")
     # An identifier completes a secret or an endpoint; an endpoint completes a secret.
     others = texts.select("same", F.explode(F.concat("access", "endpoints")).alias("other"))
-    others = others.withColumn("stretch", F.expr(f"other.start div {scope}"))
+    others = others.select("*", F.explode(F.expr(f"sequence(other.start div {scope}, other.end div {scope})")).alias("stretch"))
     near = "other.start <= part.end + {0} and other.end >= part.start - {0}".format(scope)
     complete = f"other.kind = {KINDS.index('access')} or (part.kind = {secret} and other.kind = {endpoint})"
     pairs = weak.join(others, ["same", "stretch"]).where(f"({near}) and ({complete})")
