@@ -30,3 +30,13 @@ def test_odd_turns_and_long_dialogues(spark):
     assert {k for k in got if k[0] != 4} == {(2, 0, "unknown")}
     assert [got[(4, part, "ann")]["n_turns"] for part in range(3)] == [4, 4, 2]
     assert rendered(spark, []) == {}
+
+
+def test_later_parts_keep_speakers_and_context(spark):
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "cy", "Hello"), *((1, k, "ann" if k % 2 else "bo", f"turn {k}") for k in range(2, 100))]
+    got = rendered(spark, turns, part_turns=50)
+    assert set(got) == {(1, part, who) for part in (0, 1) for who in ("ann", "bo", "cy")}
+    assert got[(1, 1, "cy")]["learned"] == [] and got[(1, 1, "cy")]["n_turns"] == 50
+    ann = got[(1, 1, "ann")]
+    assert ann["text"].startswith("<|system|>\nBe kind.<|end|>\n<|user bo|>\nturn 18<|end|>\n<|assistant|>\nturn 19<|end|>\n")
+    assert [ann["text"][s["start"] : s["end"]] for s in ann["learned"]] == [f"turn {k}<|end|>" for k in range(51, 100, 2)]
