@@ -6,6 +6,8 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -78,3 +80,53 @@ def without_repeats(texts: dict[int, str | None], size: int) -> dict[int, tuple[
                 gone.update(range(k, k + size))
         out[i] = (len(own), len(gone), sha(" ".join(w for k, w in enumerate(own) if k not in gone)))
     return out
+
+
+def runs(words: list) -> list[tuple[int, int, int]]:
+    """(start, length, period) of every run, by comparing the words with themselves at each distance."""
+    codes: dict = {}
+    own, found = np.array([codes.setdefault(w, len(codes)) for w in words]), {}
+    for period in range(1, len(words) // 2 + 1):
+        same = np.diff(np.pad((own[period:] == own[:-period]).astype(int), 1)).nonzero()[0].reshape(-1, 2)
+        for start, end in same.tolist():
+            length = end - start + period
+            if length >= max(12, 2 * period):
+                found.setdefault((start, length), period)
+    return sorted((start, length, period) for (start, length), period in found.items())
+
+
+def without_recurring(texts: list[str | None], size: int) -> list[tuple[int, int, int, bytes]]:
+    """(bytes, removed, stretches, rest) of each text without the strings that occur twice or more."""
+    own = [(t or "").encode() for t in texts]
+    often = Counter(t[k : k + size] for t in own for k in range(len(t) - size + 1))
+    out = []
+    for text in own:
+        gone = np.zeros(len(text), bool)
+        for k in range(len(text) - size + 1):
+            if often[text[k : k + size]] > 1:
+                gone[k : k + size] = True
+        spans = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
+        out.append((len(text), int(gone.sum()), spans, bytes(b for b, g in zip(text, gone) if not g)))
+    return out
+
+
+def merkle(groups: list[list[str]], fanout: int = 16) -> tuple[list[list[str]], str]:
+    """The digests that lead from each leaf to the root, beside each leaf's own path, joined; and the root."""
+
+    def levels(nodes: list[str]) -> list[list[str]]:
+        out = [nodes]
+        while len(out[-1]) > 1:
+            out.append([sha("".join(out[-1][i : i + fanout])) for i in range(0, len(out[-1]), fanout)])
+        return out
+
+    def beside(tree: list[list[str]], place: int) -> str:
+        found = ""
+        for nodes in tree[:-1]:
+            first = place - place % fanout
+            found += "".join(n for k, n in enumerate(nodes[first : first + fanout], first) if k != place)
+            place //= fanout
+        return found
+
+    trees = [levels(leaves) for leaves in groups]
+    top = levels([tree[-1][0] for tree in trees])
+    return [[beside(t, i) + beside(top, g) for i in range(len(t[0]))] for g, t in enumerate(trees)], top[-1][0]

@@ -12,6 +12,7 @@ from touchline.llm.near_duplicates import near_duplicates
 from touchline.llm.quality_rules import quality_verdicts
 from touchline.llm.repeated_passages import without_repeats
 from touchline.llm.secret_scan import KINDS, find_secrets, listed
+from touchline.llm.suffix_dedup import without_recurring_strings
 from touchline.llm.token_counts import section_token_counts
 
 
@@ -59,6 +60,12 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return rest.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def documents_without_recurring_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document less all 400-byte strings that occur more than once: counts and a digest of the rest."""
+    rest = without_recurring_strings(table(spark, data_dir, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark question, word for word or with other numbers and names."""
     return benchmark_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
