@@ -25,6 +25,18 @@ BODIES = {
     "single quotes": ("{'errors': [], 'response': []}", "malformed", None),
     "trailing text": (answer(None) + " and more", "malformed", None),
     "second value": (answer(None) + ", {}", "malformed", None),
+    "closing bracket": (answer(None) + "]", "malformed", None),
+    "text after a bracket": (answer(None) + "] junk", "malformed", None),
+    "second list": (answer(None) + "][1", "malformed", None),
+    "closing brace": (answer(None) + "}", "malformed", None),
+    "repeated key": (answer(None).replace('"errors"', '"errors": {"a": 1}, "errors"'), None, 12),
+    "not a number": (answer(None, points=float("nan")), "malformed", None),
+    "empty": (" ", "malformed", None),
+    "number": ("12", "wrong_shape", None),
+    "list": ("[1, {}]", "wrong_shape", None),
+    "list and more": ("[1], 2", "malformed", None),
+    "null": ("null", "wrong_shape", None),
+    "large": (answer(None, form="W" * 21_000_000), None, 12),
     "truncated": (answer(None)[:-4], "malformed", None),
     "error": ('{"errors": {"token": "bad"}, "response": []}', "api_error", None),
     "missing": (None, "malformed", None),
@@ -46,3 +58,9 @@ def test_an_odd_figure_removes_nothing_else(landed):
     parsed = payloads.accepted_bodies(landed).select("payload_key", "__body.table.points")
     got = {r["payload_key"]: r["points"] for r in parsed.collect()}
     assert got == {name: [points] for name, (_, reason, points) in BODIES.items() if reason is None}
+
+
+def test_a_body_is_parsed_once(landed):
+    """Filters on the parsed body must not repeat the parser; the second one is for bodies that are no objects."""
+    plan = payloads.accepted_bodies(landed).select("payload_key", "__body.table")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 2

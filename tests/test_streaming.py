@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from touchline.operators import features, ingest, summary
 from touchline.plans import jobs
 from touchline.streaming import clean as clean_stream
 from touchline.streaming import ingest as ingest_stream
+from touchline.streaming import jobs as stream_jobs
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +76,27 @@ def test_stream_cut_off_within_a_batch_goes_on_from_there(spark, landing, tmp_pa
             ingest_stream.start_ingest(spark, land, leagues, out, f"{out}/_ck", max_files=1).awaitTermination()
     ingest_stream.start_ingest(spark, land, leagues, out, f"{out}/_ck", max_files=1).awaitTermination()
     assert_same_rows(rows_of_spark(ingest_stream.ingest_view(spark, out)), rows_of_spark(jobs.ingest_standings(spark, sf)))
+
+
+def test_old_and_replaced_files_are_read(spark, landing, tmp_path):
+    """A file dated a month back counts, and a table file that was replaced by a fuller one is read afresh."""
+    sf, _ = landing
+    raw, single, folder = spark.read.parquet(f"{sf}/standings_raw.parquet"), tmp_path / "single", tmp_path / "folder"
+    expected = rows_of_spark(jobs.clean_standings(spark, sf))
+    for k, rows in enumerate((raw.where("row_id % 2 = 0"), raw.where("row_id % 2 = 1"), raw)):
+        rows.coalesce(1).write.parquet(str(tmp_path / f"part{k}"))
+    files = [next((tmp_path / f"part{k}").glob("*.parquet")) for k in range(3)]
+    os.makedirs(single)
+    os.makedirs(folder / "standings_raw")
+
+    shutil.copy(files[0], single / "standings_raw.parquet")
+    shutil.copy(files[0], folder / "standings_raw" / "new.parquet")
+    out = {place: str(tmp_path / f"out-{place.name}") for place in (single, folder)}
+    for place in (single, folder):
+        assert 0 < stream_jobs.streaming_clean_standings(spark, str(place), out[place]).count() < len(expected)
+    shutil.copy(files[2], single / "standings_raw.parquet")
+    shutil.copy(files[1], folder / "standings_raw" / "old.parquet")
+    month_ago = time.time() - 30 * 86400
+    os.utime(folder / "standings_raw" / "old.parquet", (month_ago, month_ago))
+    for place in (single, folder):
+        assert_same_rows(rows_of_spark(stream_jobs.streaming_clean_standings(spark, str(place), out[place])), expected)

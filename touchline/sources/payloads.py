@@ -19,27 +19,30 @@ WRONG_SHAPE = "wrong_shape"
 SUPERSEDED = "superseded"
 
 
-def _at(value: Column, path: str, kind: str = "string") -> Column:
-    return F.try_variant_get(value, path, kind)
+#: What a standings answer holds, as far as it is read. Every leaf is text, so a figure of any JSON type is read as it stands.
+ENTRY = (
+    "struct<rank: string, team: struct<id: string, name: string>, points: string, goalsDiff: string, "
+    "all: struct<played: string, win: string, draw: string, lose: string, goals: struct<`for`: string, against: string>>, "
+    "home: struct<goals: struct<against: string>>, away: struct<goals: struct<against: string>>>"
+)
+ANSWER = f"errors: string, response: array<struct<league: struct<season: string, standings: array<array<{ENTRY}>>>>>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _entry(e: Column) -> Column:
     """One table entry; each figure is read by the whole-number rule, so ``12``, ``12.0`` and ``"12"`` are alike."""
 
-    def figure(path: str) -> Column:
-        return whole_number(_at(e, path))
-
     def against(place: str) -> Column:
-        return F.struct(F.struct(figure(f"$.{place}.goals.against").alias("against")).alias("goals"))
+        return F.struct(F.struct(whole_number(e[place]["goals"]["against"]).alias("against")).alias("goals"))
 
     return F.struct(
-        figure("$.rank").alias("rank"),
-        F.struct(figure("$.team.id").alias("id"), _at(e, "$.team.name").alias("name")).alias("team"),
-        figure("$.points").alias("points"),
-        figure("$.goalsDiff").alias("goalsDiff"),
+        whole_number(e["rank"]).alias("rank"),
+        F.struct(whole_number(e["team"]["id"]).alias("id"), e["team"]["name"].alias("name")).alias("team"),
+        whole_number(e["points"]).alias("points"),
+        whole_number(e["goalsDiff"]).alias("goalsDiff"),
         F.struct(
-            *[figure(f"$.all.{name}").alias(name) for name in ("played", "win", "draw", "lose")],
-            F.struct(*[figure(f"$.all.goals.{name}").alias(name) for name in ("for", "against")]).alias("goals"),
+            *[whole_number(e["all"][name]).alias(name) for name in ("played", "win", "draw", "lose")],
+            F.struct(*[whole_number(e["all"]["goals"][name]).alias(name) for name in ("for", "against")]).alias("goals"),
         ).alias("all"),
         against("home").alias("home"),
         against("away").alias("away"),
@@ -49,23 +52,34 @@ def _entry(e: Column) -> Column:
 def parse_bodies(payloads: DataFrame) -> DataFrame:
     """Payload rows with ``__body``: ``valid``, ``errors`` (JSON text), ``season`` and the first standings ``table``.
 
-    Validity, shape and types are judged one after the other. A body counts
-    as valid if it is one JSON value and nothing else; inside brackets, text
-    after the value either breaks the syntax or adds a second element. A
-    field of another type than expected is NULL and spoils nothing else.
+    A body is read once, by a declared schema and at any size. It counts as
+    valid if it is one JSON value and nothing else: it is put in a list in front
+    of a mark made from its own hash, and the list must have these two
+    elements. A body that closes the list itself hides the mark, and one with
+    a further value shifts it. Of a repeated key the last value counts. A field
+    of another type than expected is NULL; a list that holds anything but
+    objects where objects are expected is NULL as a whole.
     """
-    json = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    parts = payloads.withColumn("__json", json)
-    v = F.col("__json")
-    return parts.withColumn(
-        "__body",
-        F.struct(
-            F.coalesce(F.size(_at(v, "$", "array<variant>")) == 1, F.lit(False)).alias("valid"),
-            _at(v, "$[0].errors").alias("errors"),
-            whole_number(_at(v, "$[0].response[0].league.season")).alias("season"),
-            F.transform(_at(v, "$[0].response[0].league.standings[0]", "array<variant>"), _entry).alias("table"),
-        ),
-    ).drop("__json")
+    mark = F.xxhash64("body").cast("string")
+    listed = F.from_json(
+        F.concat(F.lit("["), F.col("body"), F.lit(',{"mark":"'), mark, F.lit('"}]')), f"array<struct<{ANSWER}, mark: string>>", STRICT
+    )
+    # Values that are no objects don't fit the schema; only they are read again.
+    texts = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT)
+    # Spark moves filters below a projection and would repeat the parser in them, but not below an explode.
+    parsed = payloads.select("*", F.explode_outer(F.array(listed)).alias("__json"))
+    j = F.col("__json")
+    answer = F.get(j, F.lit(0))
+    league = F.get(answer["response"], F.lit(0))["league"]
+    alone = F.exists(F.array(texts), lambda t: (F.size(t) == 2) & (F.get(t, F.lit(1)) == mark))
+    whole = F.when(j.isNotNull(), (F.size(j) == 2) & (F.get(j, F.lit(1))["mark"] == mark)).otherwise(alone)
+    body = F.struct(
+        F.coalesce(whole, F.lit(False)).alias("valid"),
+        answer["errors"].alias("errors"),
+        whole_number(league["season"]).alias("season"),
+        F.transform(F.get(league["standings"], F.lit(0)), _entry).alias("table"),
+    )
+    return parsed.select(*payloads.columns, F.explode_outer(F.array(body)).alias("__body"))
 
 
 def first_table(body: str = "__body") -> Column:
@@ -147,15 +161,17 @@ def request_grid(leagues: DataFrame, seasons: tuple[int, ...]) -> DataFrame:
     )
 
 
-def flatten_entries(accepted: DataFrame) -> DataFrame:
+def flatten_entries(accepted: DataFrame, source: str = "payload_id", missing_goals: int | None = 0) -> DataFrame:
     """One raw standings row per entry of the first standings table of each accepted payload.
 
     League and season come from the request (joined league attributes), not
     from the body. Absent team id, name, rank and points stay NULL; absent or
-    NULL counts and goals become 0. Text is kept as given.
+    NULL counts and goals become 0. Text is kept as given. ``source`` is the
+    column that tells payloads apart. Absent goals against become
+    ``missing_goals``; with None they stay NULL, and so does their average.
     """
     rows = accepted.select(
-        "payload_id",
+        source,
         "league_key",
         "league_name",
         "country",
@@ -170,7 +186,9 @@ def flatten_entries(accepted: DataFrame) -> DataFrame:
 
     e = F.col("e")
     gp = count(e["all"]["played"])
-    ga = count(e["all"]["goals"]["against"])
+    ga = e["all"]["goals"]["against"]
+    if missing_goals is not None:
+        ga = F.coalesce(ga, F.lit(missing_goals).cast("bigint"))
     gf = count(e["all"]["goals"]["for"])
     return rows.select(
         "league_key",
@@ -195,7 +213,7 @@ def flatten_entries(accepted: DataFrame) -> DataFrame:
         round_half_even(safe_ratio(ga, gp), 3).alias("goals_against_avg"),
         count(e["home"]["goals"]["against"]).alias("goals_against_home"),
         count(e["away"]["goals"]["against"]).alias("goals_against_away"),
-        "payload_id",
+        source,
         F.col("entry_index").cast("bigint").alias("entry_index"),
         *[c for c in ("fetched_at",) if c in accepted.columns],
     )
