@@ -9,9 +9,10 @@ import os
 
 import pytest
 
-from conftest import data_root
+from conftest import assert_same_rows, data_root, rows_of_spark
 from touchline.functions.keys import payload_key
 from touchline.operators import ingest
+from touchline.plans import jobs
 from touchline.sources import payloads as P
 
 PAYLOAD_SCHEMA = (
@@ -123,13 +124,40 @@ def test_fetch_plan_and_budget(landed):
     assert not any(r["fits_budget"] for r in ingest.fetch_plan(payloads, leagues, Settings(request_budget=2)).collect())
 
 
-def test_archive_keeps_only_current_accepted(landed, tmp_path):
-    payloads, _ = landed
+def test_archive_keeps_only_current_accepted_as_documents(landed, tmp_path):
+    payloads, leagues = landed
     arch = ingest.archive_rows(payloads)
     assert {r["payload_id"] for r in arch.collect()} == {1, 2, 7}
-    path = ingest.write_archive(arch, str(tmp_path / "archive"))
-    landed_bodies = {(r["payload_key"], r["body"]) for r in arch.collect()}
-    assert {tuple(r) for r in ingest.read_archive(payloads.sparkSession, path).collect()} == landed_bodies
+    folder = tmp_path / "archive"
+    for _ in range(2):  # as a repeated task would
+        assert ingest.write_archive(arch, f"file:{folder}") == 3
+    kept = {r["payload_key"]: json.dumps(json.loads(r["body"]), indent=2, ensure_ascii=False) for r in arch.collect()}
+    assert {p.name: p.read_text() for p in folder.iterdir() if not p.name.startswith(".")} == {f"{k}.json": text for k, text in kept.items()}
+    assert {tuple(r) for r in ingest.read_archive(payloads.sparkSession, str(folder)).collect()} == set(kept.items())
+
+
+def test_standings_are_rebuilt_from_documents_alone(landed, tmp_path):
+    """Layout and escapes of a document don't matter, and a file that no request names is left out."""
+    payloads, leagues = landed
+    odd = entry(2, 6) | {"team": {"id": 6, "name": " Ünï\u2028 'x'\\ 😀\n"}}
+    documents = {
+        key(39, 2023): json.dumps(json.loads(body([[entry(1, 5), odd]])), indent=7), key(39, 2024): body([[odd]]),
+        key(140, 2023): body([[entry(1, 8)]]), "other": body([[entry(1, 9)]]),
+    }
+    for name, text in documents.items():
+        (tmp_path / f"{name}.json").write_text(text)
+    rows = ingest.rebuild_rows(ingest.read_archive(payloads.sparkSession, str(tmp_path)), leagues).collect()
+    got = sorted((r["season"], r["entry_index"], r["team_id"], r["team_name"], r["payload_key"]) for r in rows)
+    name = odd["team"]["name"]
+    assert got == [(2023, 0, 5, "Team 5", key(39, 2023)), (2023, 1, 6, name, key(39, 2023)), (2024, 0, 6, name, key(39, 2024))]
+
+
+def test_rebuilt_table_equals_the_ingested_one(spark):
+    sf = os.path.join(data_root(), "sf0.001")
+    keys = spark.read.parquet(f"{sf}/payloads.parquet").select("payload_id", "payload_key")
+    ingested = jobs.ingest_standings(spark, sf).join(keys, "payload_id")
+    rebuilt = jobs.rebuild_from_archive(spark, sf)
+    assert_same_rows(rows_of_spark(rebuilt), rows_of_spark(ingested, rebuilt.columns))
 
 
 def test_ingest_matches_a_plain_python_reading(spark):

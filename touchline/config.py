@@ -88,6 +88,8 @@ FEATURE_EXTRA = (
     "ga_change_yoy",
 )
 FEATURE_COLUMNS = CLEAN_COLUMNS + FEATURE_EXTRA
+# The features that are whole numbers; the others are rates and differences.
+FEATURE_WHOLE = ("defensive_rank", "is_best_defence", "champion_def_rank", "champion_had_best_def", "ga_change_yoy")
 SUMMARY_COLUMNS = (
     "league_key",
     "league_name",
@@ -114,6 +116,19 @@ CORRELATION_METRICS = (
     "ga_vs_median",
     "win_rate",
 )
+# How the metrics are named in tables and charts.
+METRIC_NAMES = {
+    "position": "Final Position",
+    "points": "Points",
+    "goals_against": "Goals Conceded",
+    "goals_for": "Goals Scored",
+    "goals_against_avg": "GA per Game",
+    "goal_diff": "Goal Difference",
+    "wins": "Wins",
+    "defensive_rank": "Defensive Rank",
+    "ga_vs_median": "GA vs Median",
+    "win_rate": "Win Rate",
+}
 # Inputs and target of the top-four classifier.
 CLASSIFIER_FEATURES = ("goals_against", "goals_against_avg", "defensive_rank", "ga_vs_median")
 CLASSIFIER_TARGET = "is_top4"

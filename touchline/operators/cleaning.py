@@ -30,7 +30,7 @@ from touchline.functions.numeric import (
     trim_space_sql,
     whole_number_sql,
 )
-from touchline.operators.groups import PREFIX, attach_profile, join_on_keys
+from touchline.operators.groups import PREFIX, attach_profile, join_on_keys, load_key, packed_row_id
 
 # Reasons a raw row is removed, in the order they are checked.
 DUPLICATE = "duplicate"
@@ -91,21 +91,46 @@ def triage_rows(typed: DataFrame, order: tuple[str, ...] = C.LOAD_ORDER) -> Data
     minimum, which combines partially before the shuffle, so even a key with
     a great many copies is cheap; the result is joined back by key.
     """
-    # The row id rides last in the key, to name the kept row (and break ties).
-    load_key = F.struct(*[F.col(c) for c in order], F.col("row_id").alias("__rid"))
-    firsts = typed.groupBy(*C.NATURAL_KEY).agg(F.min(load_key).alias("__first"))
+    key = load_key(typed, order)
+    packed = dict(typed.select(key.alias("key")).dtypes)["key"].startswith("decimal")
+    if not packed:
+        # The row id rides last in the key, to name the kept row (and break ties).
+        key = F.struct(*[F.col(c) for c in order], F.col("row_id").alias("__rid"))
+    firsts = typed.groupBy(*C.NATURAL_KEY).agg(F.min(key).alias("__first"))
     tagged = join_on_keys(typed, firsts, C.NATURAL_KEY, how="left")
-    is_dup = load_key != F.col("__first")
+    is_dup = key != F.col("__first")
     reason: Column = F.when(is_dup, F.lit(DUPLICATE))
     for c, why in zip(C.CRITICAL_COLUMNS, NULL_REASONS):
         reason = reason.when(F.col(c).isNull(), F.lit(why))
     return tagged.select(
         *typed.columns,
         reason.alias("reason"),
-        F.when(is_dup, F.col("__first.__rid")).alias("kept_row_id"),
+        F.when(is_dup, packed_row_id("__first") if packed else F.col("__first.__rid")).alias("kept_row_id"),
     )
 
 
+def reload_corrections(raw: DataFrame) -> DataFrame:
+    """The figures in which later copies of a row differ from the first one, which cleaning keeps.
+
+    One row per copy and figure: ``row_id``, ``kept_row_id``, ``figure``,
+    ``kept_value`` and ``later_value``. A null differs from any number. Rows
+    without a season or a team id are left out, as they may be different
+    teams. The first copy's figures come out of the aggregate that finds it,
+    so the later copies meet them in one join.
+    """
+    typed = type_standings(raw).where("season IS NOT NULL AND team_id IS NOT NULL")
+    figures = [c for c in C.INTEGER_FIGURES if c not in ("is_champion", "is_top4")]
+    first = F.min_by(F.struct("row_id", *figures), load_key(typed, C.LOAD_ORDER)).alias("__first")
+    # Only keys with more than one row have anything to compare.
+    copied = typed.groupBy(*C.NATURAL_KEY).agg(F.count("*").alias("__rows"), first).where("__rows > 1").drop("__rows")
+    later = join_on_keys(typed, copied, C.NATURAL_KEY, how="inner").where("row_id <> __first.row_id")
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("figure"), F.col(f"__first.{c}").alias("kept_value"), F.col(c).alias("later_value")) for c in figures]
+    )
+    compared = later.select("row_id", F.col("__first.row_id").alias("kept_row_id"), F.inline(pairs))
+    return compared.where("NOT kept_value <=> later_value")
+
+
 def repair_rates(df: DataFrame) -> DataFrame:
     """Fill a missing goals-against average from goals against / games played (3 dp)."""
     fill = F.when(
@@ -244,22 +269,28 @@ def quality_report(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return report_counts(triaged, clean, settings)
 
 
-def report_counts(triaged: DataFrame, clean: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """The quality report from triaged raw rows (with ``reason``) and clean rows (with ``__repaired``)."""
-    removed = triaged.agg(
+def removal_counts() -> list[Column]:
+    """Aggregates over triaged raw rows: how many there are, and how many go for each reason."""
+    return [
         F.count(F.lit(1)).alias("initial_rows"),
         F.count_if(F.col("reason") == DUPLICATE).alias("duplicates"),
-        *[
-            F.count_if(F.col("reason") == why).alias(f"{c}_dropped")
-            for c, why in zip(C.CRITICAL_COLUMNS, NULL_REASONS)
-        ],
-    )
-    found = clean.agg(
+        *[F.count_if(F.col("reason") == why).alias(f"{c}_dropped") for c, why in zip(C.CRITICAL_COLUMNS, NULL_REASONS)],
+    ]
+
+
+def finding_counts(settings: Settings = DEFAULT) -> list[Column]:
+    """Aggregates over clean rows (with ``__repaired``): repairs, broken rules and outliers."""
+    return [
         F.count(F.lit(1)).alias("final_rows"),
         F.count_if(F.col("__repaired")).alias("recomputed"),
         *[F.count_if(cond).alias(name) for name, cond in rule_checks(settings)],
         F.count_if(F.col("goals_against_is_outlier")).alias("outliers"),
-    )
+    ]
+
+
+def report_counts(triaged: DataFrame, clean: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The quality report from triaged raw rows (with ``reason``) and clean rows (with ``__repaired``)."""
+    removed, found = triaged.agg(*removal_counts()), clean.agg(*finding_counts(settings))
     one = F.lit(1).alias("__one")
     report = removed.select("*", one).join(found.select("*", one), "__one").drop("__one")
     return report.select(

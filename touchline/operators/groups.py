@@ -43,6 +43,33 @@ def join_on_keys(
     return left.join(renamed, on=cond, how=how).drop(*[f"__r_{k}" for k in keys])
 
 
+def load_key(rows: DataFrame, order: Sequence[str]) -> Column:
+    """One value that sorts rows as the columns of ``order`` do.
+
+    The load order (load time, then row id) is packed into one decimal number:
+    the microseconds since 1970 times ``ROW_IDS``, plus the row id. Unlike a
+    struct, a number can be updated in place, so Spark finds the first row of
+    each key with a hash aggregate, without sorting all rows.
+    """
+    if tuple(order) != C.LOAD_ORDER or dict(rows.dtypes)["loaded_at"] != "timestamp_ntz":
+        return F.struct(*[F.col(c) for c in order])
+    return F.expr(
+        f"""CAST(coalesce(
+            datediff(CAST(loaded_at AS DATE), DATE'1970-01-01') * 86400000000L + hour(loaded_at) * 3600000000L
+            + minute(loaded_at) * 60000000L + CAST(extract(SECOND FROM loaded_at) * 1000000 AS BIGINT), {BEFORE_ALL}
+        ) AS DECIMAL(18, 0)) * {ROW_IDS}BD + coalesce(row_id, {LEAST_ROW_ID}) - {LEAST_ROW_ID}BD"""
+    )
+
+
+#: More than there are 64-bit row ids; the least of them; and a time before any other, for rows without one.
+ROW_IDS, LEAST_ROW_ID, BEFORE_ALL = 2 * 10**19, -(2**63), -(10**17)
+
+
+def packed_row_id(key: str) -> Column:
+    """The row id inside a packed load order."""
+    return F.expr(f"CAST(pmod({key}, {ROW_IDS}BD) + {LEAST_ROW_ID}BD AS BIGINT)")
+
+
 def first_in_order(value: str, order: Sequence[str]) -> Column:
     """Aggregate: ``value`` of the earliest row by ``order`` among rows where it is not NULL."""
     key = F.struct(*[F.col(c) for c in order])
@@ -62,14 +89,13 @@ def goals_against_profile(rows: DataFrame, order: Sequence[str] = C.LOAD_ORDER)
     Mean and variance come from exact integer sums of the value table, so
     they need no pass over the rows beyond the one aggregate.
     """
-    load_key = F.struct(*[F.col(c) for c in order])
     by_value = rows.groupBy(*K, "goals_against").agg(
         F.count(F.lit(1)).alias("ties"),
         F.min("goals_against_avg").alias("gaa_lo"),
         F.max("goals_against_avg").alias("gaa_hi"),
         F.min("win_rate").alias("wr_lo"),
         F.max("win_rate").alias("wr_hi"),
-        F.min(F.when(F.col("position") == 1, load_key)).alias("champ_key"),
+        F.min(F.when(F.col("position") == 1, load_key(rows, order))).alias("champ_key"),
     )
     g = Window.partitionBy(*K)
     before = g.orderBy("goals_against").rowsBetween(Window.unboundedPreceding, -1)
@@ -128,7 +154,3 @@ def goals_against_profile(rows: DataFrame, order: Sequence[str] = C.LOAD_ORDER)
 def attach_profile(rows: DataFrame, order: Sequence[str] = C.LOAD_ORDER) -> DataFrame:
     """Rows with their group's profile columns (see ``goals_against_profile``)."""
     return join_on_keys(rows, goals_against_profile(rows, order), K + ["goals_against"])
-
-
-def drop_profile(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith(PREFIX)])

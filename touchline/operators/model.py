@@ -11,14 +11,18 @@ of fold boundaries. Each fold is fitted with MLlib on its training rows only.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT, Settings
 from touchline.operators.ordering import global_position
 from touchline.operators.summary import complete_cases
+from touchline.session import cut_lineage
 
 SAVED_ORDER = ("league_key", "team_id", "season", "row_id")
 
@@ -186,6 +190,78 @@ def _p1(col: str):
     return vector_to_array(F.col(col))[1]
 
 
+@dataclass(frozen=True)
+class Top4Model:
+    """A fitted classifier: each feature's training mean and scale, and the weights, the intercept last."""
+
+    features: tuple[str, ...]
+    means: tuple[float, ...]
+    scales: tuple[float, ...]
+    weights: tuple[float, ...]
+
+    def probability(self) -> Column:
+        """The chance of the target for a row with all features."""
+        scaled = [(F.col(f) - m) / s for f, m, s in zip(self.features, self.means, self.scales)]
+        score = sum((w * x for w, x in zip(self.weights, scaled)), F.lit(self.weights[-1]))
+        return 1 / (1 + F.exp(-score))
+
+
+def fit_top4(features: DataFrame, settings: Settings = DEFAULT, tolerance: float = 1e-9, max_steps: int = 50) -> Top4Model | None:
+    """Fit the top-four classifier on all complete rows; None if they hold fewer than two classes.
+
+    Logistic regression on standardised features, minimising summed log-loss
+    plus half the squared weights over ``inverse_penalty``; the intercept is
+    free. Each Newton step takes one aggregate of a few sums over the rows,
+    which is all that reaches the driver. A step that would raise the loss
+    is halved.
+    """
+    names, target = tuple(settings.classifier_features), settings.classifier_target
+    rows = cut_lineage(complete_cases(features, names + (target,), keep=()))
+    moments = rows.agg(F.min(target), F.max(target), *[f(c) for c in names for f in (F.avg, F.stddev_pop)]).first()
+    if moments[0] == moments[1]:
+        return None
+    means, scales = tuple(moments[2::2]), tuple(s if s > 0 else 1.0 for s in moments[3::2])
+    size = len(names) + 1
+    x = [f"((`{c}` - {m!r}D) / {s!r}D)" for c, m, s in zip(names, means, scales)] + ["1D"]
+    cells = [(i, j) for i in range(size) for j in range(i + 1)]
+    penalty = np.append(np.full(size - 1, 1 / settings.inverse_penalty), 0.0)
+
+    def at(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Loss, gradient and curvature for these weights."""
+        score = " + ".join(f"({w!r}D * {c})" for w, c in zip(weights.tolist(), x))
+        placed = rows.selectExpr(*[f"{c} AS x{i}" for i, c in enumerate(x)], f"{score} AS z", f"`{target}` AS y")
+        chance = placed.selectExpr("*", "1 / (1 + exp(-z)) AS p")
+        sums = chance.selectExpr(
+            "sum(greatest(z, 0D) + log1p(exp(-abs(z))) - y * z)", *[f"sum((p - y) * x{i})" for i in range(size)],
+            *[f"sum(p * (1 - p) * x{i} * x{j})" for i, j in cells],
+        ).first()
+        curvature = np.diag(penalty)
+        for (i, j), value in zip(cells, sums[1 + size :]):
+            curvature[i, j] += value
+            curvature[j, i] = curvature[i, j]
+        return sums[0] + (penalty * weights**2).sum() / 2, np.array(sums[1 : 1 + size]) + penalty * weights, curvature
+
+    weights = np.zeros(size)
+    loss, gradient, curvature = at(weights)
+    for _ in range(max_steps):
+        step = np.linalg.lstsq(curvature, gradient, rcond=None)[0]
+        tried = at(weights - step)
+        while tried[0] > loss * (1 + 1e-12) and np.abs(step).max() > tolerance:
+            step /= 2
+            tried = at(weights - step)
+        weights, (loss, gradient, curvature) = weights - step, tried
+        if np.abs(step).max() <= tolerance:
+            break
+    return Top4Model(names, means, scales, tuple(weights.tolist()))
+
+
+def predict_top4(scored: DataFrame, model: Top4Model | None, settings: Settings = DEFAULT) -> DataFrame:
+    """Rows complete in the features with ``probability`` and ``predicted`` (1 above one half); both null without a model."""
+    rows = scored.dropna(subset=list(settings.classifier_features))
+    chance = model.probability() if model else F.lit(None).cast("double")
+    return rows.withColumn("probability", chance).withColumn("predicted", (F.col("probability") > 0.5).cast("bigint"))
+
+
 def majority_baseline(features: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Accuracy of always predicting the more common class: max(mean, 1 - mean); NULL with no rows."""
     rows = classifier_rows(features, settings)

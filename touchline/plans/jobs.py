@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT, Settings
-from touchline.operators import charts, cleaning, features, findings, ingest, model, profiling, statistics, summary
-from touchline.plans import pipeline
+from touchline.operators import charts, cleaning, features, findings, ingest, model, profiling, resampling, statistics, summary
+from touchline.plans import csv_tables, pipeline
 from touchline.session import job_path, scratch_path
 from touchline.sources import payloads as payload_sources
 from touchline.sources.tables import read_table, write_table
@@ -61,8 +61,11 @@ def ingested_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, de-duplicated, complete standings rows with outlier flags and completeness."""
-    return _stored(clean_rows(spark, data_dir), "standings_clean")
+    """Typed, de-duplicated, complete standings rows with outlier flags and completeness.
+
+    The removed rows and the quality report are stored beside the clean table.
+    """
+    return spark.read.parquet(pipeline.store_clean(raw_standings(spark, data_dir), scratch_path(spark, "tables"))["clean"])
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +78,11 @@ def clean_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_rejects(raw_standings(spark, data_dir))
 
 
+def reload_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures in which reloaded rows differ from the first copy, which cleaning keeps."""
+    return cleaning.reload_corrections(raw_standings(spark, data_dir))
+
+
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows breaking a business rule, one row per rule broken."""
     return cleaning.rule_violations(clean_rows(spark, data_dir))
@@ -94,8 +102,8 @@ def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean standings with defensive ranks, medians, rates, efficiency and yearly change."""
-    return _stored(_features(spark, data_dir), "standings_features")
+    """Clean standings with defensive ranks, medians, rates, efficiency and yearly change, stored by league, team and season."""
+    return spark.read.parquet(pipeline.write_features_sorted(feature_rows(spark, data_dir), scratch_path(spark, "tables")))
 
 
 def hypothesis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +217,27 @@ def spearman_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.spearman_by_league(_features(spark, data_dir))
 
 
+def spearman_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league, a 95% bootstrap interval for the rank correlation of defensive rank and position."""
+    return resampling.spearman_bootstrap(_features(spark, data_dir))
+
+
+def finish_by_defensive_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each defensive rank, how often a team with it won the title or finished in the top four."""
+    return findings.finish_by_defensive_rank(_features(spark, data_dir))
+
+
+def missing_goals_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which title findings change if teams without a goals figure are left out instead of counted as conceding none."""
+    rows = ingest.ingest_rows(payloads_table(spark, data_dir), leagues_table(spark, data_dir), missing_goals=None)
+    return findings.missing_goals_impact(rows)
+
+
+def clean_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise correlations of the metrics that clean standings already have, by display name."""
+    return statistics.named_correlations(clean_rows(spark, data_dir))
+
+
 def pearson_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of goals against and points over all rows."""
     return statistics.pearson_overall(_features(spark, data_dir))
@@ -327,6 +356,14 @@ def archive_accepted_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive
 
 
+def rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the accepted payloads as JSON documents, then rebuild the raw standings from those files alone."""
+    folder = scratch_path(spark, "archive")
+    ingest.write_archive(ingest.archive_rows(payloads_table(spark, data_dir)), folder)
+    rows = ingest.rebuild_rows(ingest.read_archive(spark, folder), leagues_table(spark, data_dir))
+    return ingest.require_rows(_stored(rows, "standings_raw"))
+
+
 def upsert_raw_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """File rows merged with API rows, API league-seasons replacing file ones whole."""
     merged = ingest.upsert_raw_standings(
@@ -355,6 +392,17 @@ def top4_classifier_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.cross_validated_accuracy(_features(spark, data_dir))
 
 
+def predict_top4(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every API season's teams with their chance of a top-four finish, by a model of the historical standings alone."""
+    fitted = model.fit_top4(_features(spark, data_dir))
+    order = ("payload_id", "entry_index")
+    rows = ingest.ingest_rows(payloads_table(spark, data_dir), leagues_table(spark, data_dir))
+    teams = features.features_from_raw(rows.withColumn("row_id", F.xxhash64(*order)), order=order)
+    return model.predict_top4(teams, fitted).select(
+        *order, "league_key", "season", "team_id", "team_name", "is_top4", "probability", "predicted"
+    )
+
+
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of always predicting the more common top-four class."""
     return model.majority_baseline(_features(spark, data_dir))
@@ -400,6 +448,11 @@ def process_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.process_standings(spark, data_dir, scratch_path(spark, "processed"))
 
 
+def process_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, featurise and summarise over headed CSV tables, each stage reading the file of the one before."""
+    return csv_tables.process(raw_standings(spark, data_dir), scratch_path(spark, "csv"))
+
+
 def refresh_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge API rows into the raw standings and rebuild every derived table."""
     return pipeline.refresh_after_upsert(spark, data_dir, scratch_path(spark, "refreshed"))

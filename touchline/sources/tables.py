@@ -71,8 +71,42 @@ def write_table(df: DataFrame, out_dir: str, name: str, *, partition_by: tuple[s
     return path
 
 
-def write_csv(df: DataFrame, out_dir: str, name: str) -> str:
-    """Store a headed CSV copy of a table in a new folder, for exchange with other tools."""
-    path = f"{out_dir.rstrip('/')}/{name}_csv"
-    df.write.option("header", True).option("escape", '"').csv(path)
+#: A null is written as \\N; text that starts with a backslash gets a second one, so it can't be taken for a null.
+CSV_OPTIONS = {
+    "header": True, "nullValue": r"\N", "emptyValue": "", "quote": '"', "escape": '"', "multiLine": True,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+#: Columns that give the rows of a CSV table in the order in which they were written.
+FILE_ORDER = ("file_number", "file_place")
+
+
+def write_csv_table(df: DataFrame, out_dir: str, name: str, order: tuple[str, ...] = ()) -> str:
+    """Store table ``name`` as headed CSV files in a new folder and return its path; no value is lost on the way.
+
+    Null and empty text stay apart, doubles keep all digits and timestamps
+    their microseconds. Rows are written in ``order``, if given, whose columns
+    need not be part of the table: name them with a leading ``__``.
+    """
+    path = f"{out_dir.rstrip('/')}/{name}.csv"
+    if order:
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    columns = [
+        F.when(F.startswith(F.col(c), F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(F.col(c)).alias(c) if kind == "string" else F.col(c)
+        for c, kind in df.dtypes if not c.startswith("__")
+    ]
+    df.select(*columns).write.options(**CSV_OPTIONS | {"emptyValue": '""'}).csv(path)
     return path
+
+
+def read_csv_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """Read what ``write_csv_table`` has stored, with ``FILE_ORDER`` as further columns; a missing table raises ``FileNotFoundError``."""
+    path = f"{data_dir.rstrip('/')}/{name}.csv"
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"table {name!r} not found at {path}")
+    table = spark.read.schema(schema).options(**CSV_OPTIONS, enforceSchema=False).csv(path)
+    columns = [
+        F.when(F.startswith(F.col(c), F.lit("\\")), F.substring(c, 2, 2**31 - 1)).otherwise(F.col(c)).alias(c) if kind == "string" else F.col(c)
+        for c, kind in table.dtypes
+    ]
+    number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    return table.select(*columns, number.alias(FILE_ORDER[0]), F.monotonically_increasing_id().alias(FILE_ORDER[1]))
