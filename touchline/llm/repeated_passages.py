@@ -12,18 +12,19 @@ would shuffle one row per word; difference-cover anchors need fewer:
    id that holds the same window.
 
 Before either shuffle a batch of documents settles what it can by itself: of a
-passage that many of its documents share, it sends a single row to the
-passage's partition. A passage in a third of all documents therefore costs
-its partition one row per batch, not one per document.
+passage that many of its documents share, it sends a single window to the
+passage's key range. A passage in a third of all documents therefore costs
+its range one window per batch, not one per document. The windows of a batch
+travel packed, one row for each key range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.words import WordHashes, batch, mixed, raw_texts, small_batches, window_hashes
@@ -33,68 +34,119 @@ PERIOD = 7
 #: Perfect difference cover: every difference modulo 7 is one between two of these.
 COVER = np.array([True, True, False, True, False, False, False])
 ANCHOR = PASSAGE - PERIOD + 1
-#: Anchors travel as 48 bits: a chance match only means that a few windows more are hashed in full.
-SPARE_BITS = np.uint64(16)
+#: Key ranges for each shuffle partition.
+RANGES = 4
 
 _HASHES = WordHashes()
-#: ``spot`` is twice the window's place, plus 1 if the row's own batch already shows that the window recurs.
-_ROWS = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("spot", pa.int64())])
+_PACKED = pa.schema([("range", pa.int32())] + [(c, pa.binary()) for c in ("key", "check", "id", "place")])
+_PLACES = pa.schema([("id", pa.int64()), ("places", pa.list_(pa.int32()))])
 
 
-def _rows(keys: list[np.ndarray], ids: list[int], places: list[np.ndarray], earlier_only: bool) -> pa.RecordBatch:
-    """One batch's windows, in the order of the texts.
+def _packed(column: np.ndarray) -> bytes:
+    """A column's bytes, all first bytes before all second ones: the upper bytes of ids and places then compress to nothing."""
+    return column.view(np.uint8).reshape(len(column), -1).T.tobytes()
+
+
+def _unpacked(rows: list[dict], name: str, kind: type) -> np.ndarray:
+    parts = [np.frombuffer(r[name], np.uint8).reshape(np.dtype(kind).itemsize, -1).T for r in rows]
+    return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
+
+
+def _groups(*keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Windows in order of key and id: their order, which are the first of their key, and the key's smallest and largest id."""
+    order = np.lexsort((ids, *keys))
+    first = np.append(True, np.logical_or.reduce([np.diff(k[order]) != 0 for k in keys]))[: len(order)]
+    start = np.flatnonzero(first)
+    size = np.diff(np.append(start, len(order)))
+    return order, first, np.repeat(ids[order[start]], size), np.repeat(ids[order[start + size - 1]], size)
+
+
+def _sent(keys: list[np.ndarray], checks: list[np.ndarray], ids: list[int], places: list[np.ndarray], ranges: int, earlier_only: bool):
+    """One batch's windows, a row for each key range.
 
     Windows that recur under another (or only under a smaller) id of the
-    batch are settled. All but one row of a settled window travel under a key
-    of their own document instead of the window's.
+    batch are settled and travel without key. Of each key one window at least
+    travels with it, for other batches.
     """
     key = np.concatenate([np.empty(0, np.uint64), *keys])
+    check = np.concatenate([np.empty(0, np.uint32), *checks])
     own = np.repeat(np.array(ids, np.int64), [len(k) for k in keys])
-    place = np.concatenate([np.empty(0, np.int64), *places]).astype(np.int64)
-    if not len(key):
-        return batch({"key": [], "id": [], "spot": []}, _ROWS)
-    order = np.lexsort((own, key))
-    start = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
-    size = np.diff(np.append(start, len(key)))
-    low, high = own[order[start]], own[order[start + size - 1]]
-    settled = np.empty(len(key), bool)
-    settled[order] = own[order] != np.repeat(low, size)
-    if not earlier_only:
-        settled[order] |= np.repeat(low != high, size)
-    moved = settled.copy()
-    moved[order[start]] = False
-    key = np.where(moved, mixed(own.view(np.uint64)), key)
-    return batch({"key": key.view(np.int64), "id": own, "spot": 2 * place + settled}, _ROWS)
-
-
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in batches:
-        keys, places = [], []
-        for text in raw_texts(part.column(1)):
-            hashes = window_hashes(_HASHES.of(text.split()), ANCHOR)
-            place = np.flatnonzero(np.resize(COVER, len(hashes)))
-            keys.append(hashes[place] >> SPARE_BITS)
-            places.append(place)
-        yield _rows(keys, part.column(0).to_pylist(), places, earlier_only=False)
-
-
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in batches:
-        keys, places = [], []
-        for text, anchors in zip(raw_texts(part.column("text")), part.column("places")):
-            if not anchors.is_valid:
-                keys.append(np.empty(0, np.uint64))
-                places.append(np.empty(0, np.int64))
-                continue
-            hashes = window_hashes(_HASHES.of(text.split()), PASSAGE)
-            near = np.zeros(len(hashes) + PERIOD, bool)
-            at = anchors.values.to_numpy()
-            for shift in range(PERIOD):
-                near[np.minimum(np.maximum(at - shift, 0), len(hashes))] = True
-            place = np.flatnonzero(near[: len(hashes)])
-            keys.append(hashes[place])
-            places.append(place)
-        yield _rows(keys, part.column("id").fill_null(0).to_pylist(), places, earlier_only=True)
+    place = np.concatenate([np.empty(0, np.int32), *places]).astype(np.int32)
+    order, first, low, high = _groups(key, check, ids=own)
+    settled = own[order] != low if earlier_only else low != high
+    out = []
+    if settled.any():
+        known = order[settled]
+        out.append({"range": -1 - int(own[known[0]]) % ranges, "id": _packed(own[known]), "place": _packed(place[known])})
+    # In order of their keys, the windows are in order of their ranges as well.
+    order = order[~settled | first]
+    order = order[np.argsort(key[order], kind="stable")]
+    number = (key[order] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    bounds = np.flatnonzero(np.diff(number, prepend=-1, append=-1)) if len(order) else []
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        own_rows = order[a:b]
+        row = {"range": int(number[a]), "check": _packed(check[own_rows]), "id": _packed(own[own_rows]), "place": _packed(place[own_rows])}
+        # An anchor needs no more of its key than the lower half: a chance match only means that some windows more are compared.
+        out.append(row | {"key": _packed(key[own_rows].astype(np.uint64 if earlier_only else np.uint32))})
+    return pa.RecordBatch.from_pylist(out, schema=_PACKED)
+
+
+def _recurring(earlier_only: bool) -> Callable[[pa.Table], pa.Table]:
+    """For one key range: the places of each document whose windows recur under another (or only under a smaller) id."""
+
+    def find(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        own, place = _unpacked(rows, "id", np.int64), _unpacked(rows, "place", np.int32)
+        if rows[0]["range"] >= 0:
+            keys = [_unpacked(rows, "key", np.uint64 if earlier_only else np.uint32)]
+            if earlier_only:
+                keys.append(_unpacked(rows, "check", np.uint32))
+            order, _, low, high = _groups(*keys, ids=own)
+            found = order[own[order] != low if earlier_only else low != high]
+            own, place = own[found], place[found]
+        order = np.argsort(own, kind="stable")
+        start = np.flatnonzero(np.append(True, np.diff(own[order]) != 0)[: len(order)])
+        places = pa.ListArray.from_arrays(pa.array(np.append(start, len(order)), pa.int32()), pa.array(place[order]))
+        return pa.Table.from_arrays([pa.array(own[order[start]]), places], schema=_PLACES)
+
+    return find
+
+
+def _anchors(ranges: int):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            keys, places = [], []
+            for text in raw_texts(part.column(1)):
+                hashes = window_hashes(_HASHES.of(text.split()), ANCHOR)
+                places.append(np.flatnonzero(np.resize(COVER, len(hashes))))
+                keys.append(hashes[places[-1]])
+            yield _sent(keys, [np.zeros(len(k), np.uint32) for k in keys], part.column(0).to_pylist(), places, ranges, earlier_only=False)
+
+    return send
+
+
+def _windows(ranges: int):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            keys, checks, places, ids = [], [], [], []
+            for key, text, anchors in zip(part.column("id").to_pylist(), raw_texts(part.column("text")), part.column("places")):
+                if not anchors.is_valid:
+                    continue
+                words = _HASHES.of(text.split())
+                hashes = window_hashes(words, PASSAGE)
+                near = np.zeros(len(hashes) + PERIOD, bool)
+                at = anchors.values.to_numpy()
+                for shift in range(PERIOD):
+                    near[np.minimum(np.maximum(at - shift, 0), len(hashes))] = True
+                place = np.flatnonzero(near[: len(hashes)])
+                ids.append(key)
+                keys.append(hashes[place])
+                # With 96 bits, no two different passages of even 10^13 are expected to be taken for one.
+                checks.append(window_hashes(mixed(words), PASSAGE)[place].astype(np.uint32))
+                places.append(place)
+            yield _sent(keys, checks, ids, places, ranges, earlier_only=True)
+
+    return send
 
 
 _REST = pa.schema([("id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())])
@@ -129,21 +181,19 @@ def without_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     and rows without an id are returned whole and compared with nothing.
     Other columns are ignored.
     """
-    small_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    small_batches(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    row = "key long, id long, spot long"
-    same_key = Window.partitionBy("key")
-
-    def places(recurring: DataFrame) -> DataFrame:
-        return recurring.groupBy("id").agg(F.collect_list(F.expr("cast(spot div 2 as int)")).alias("places"))
+    ranges = RANGES * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    row = "`range` int, key binary, check binary, id binary, place binary"
 
-    def with_text(found: DataFrame) -> DataFrame:
+    def with_places(sent: DataFrame, earlier_only: bool) -> DataFrame:
+        found = sent.groupBy("range").applyInArrow(_recurring(earlier_only), "id long, places array<int>")
+        places = found.groupBy("id").agg(F.flatten(F.collect_list("places")).alias("places"))
         # The same left join both times, so that Spark shuffles the texts once.
-        return texts.join(found, "id", "left").select("id", "text", "places")
+        return texts.join(places, "id", "left").select("id", "text", "places")
 
-    anchors = texts.where("id is not null").mapInArrow(_anchors, row)
-    shared = anchors.withColumns({"low": F.min("id").over(same_key), "high": F.max("id").over(same_key)})
-    windows = with_text(places(shared.where("spot % 2 = 1 or low < high"))).mapInArrow(_windows, row)
-    earlier = windows.withColumn("low", F.min("id").over(same_key))
-    rest = with_text(places(earlier.where("spot % 2 = 1 or low < id")))
+    anchors = texts.where("id is not null").mapInArrow(_anchors(ranges), row)
+    windows = with_places(anchors, earlier_only=False).mapInArrow(_windows(ranges), row)
+    rest = with_places(windows, earlier_only=True)
     return rest.mapInArrow(_rest, "id long, n_words long, n_removed long, kept_text string").withColumnRenamed("id", id_col)
