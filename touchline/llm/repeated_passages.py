@@ -39,7 +39,7 @@ RANGES = 4
 
 _HASHES = WordHashes()
 _PACKED = pa.schema([("range", pa.int32())] + [(c, pa.binary()) for c in ("key", "check", "id", "place")])
-_PLACES = pa.schema([("id", pa.int64()), ("places", pa.list_(pa.int32()))])
+_PLACES = pa.schema([("id", pa.int64()), ("place", pa.int32())])
 
 
 def _packed(column: np.ndarray) -> bytes:
@@ -104,10 +104,7 @@ def _recurring(earlier_only: bool) -> Callable[[pa.Table], pa.Table]:
             order, _, low, high = _groups(*keys, ids=own)
             found = order[own[order] != low if earlier_only else low != high]
             own, place = own[found], place[found]
-        order = np.argsort(own, kind="stable")
-        start = np.flatnonzero(np.append(True, np.diff(own[order]) != 0)[: len(order)])
-        places = pa.ListArray.from_arrays(pa.array(np.append(start, len(order)), pa.int32()), pa.array(place[order]))
-        return pa.Table.from_arrays([pa.array(own[order[start]]), places], schema=_PLACES)
+        return pa.Table.from_arrays([pa.array(own), pa.array(place)], schema=_PLACES)
 
     return find
 
@@ -188,8 +185,8 @@ def without_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     row = "`range` int, key binary, check binary, id binary, place binary"
 
     def with_places(sent: DataFrame, earlier_only: bool) -> DataFrame:
-        found = sent.groupBy("range").applyInArrow(_recurring(earlier_only), "id long, places array<int>")
-        places = found.groupBy("id").agg(F.flatten(F.collect_list("places")).alias("places"))
+        found = sent.groupBy("range").applyInArrow(_recurring(earlier_only), "id long, place int")
+        places = found.groupBy("id").agg(F.collect_list("place").alias("places"))
         # The same left join both times, so that Spark shuffles the texts once.
         return texts.join(places, "id", "left").select("id", "text", "places")
 
