@@ -128,6 +128,17 @@ def test_secrets_and_linked_credentials(spark):
     assert clean[1] == "id [secret] and then [secret] end" and clean[2] == found[2] and clean[6] is None
 
 
+def test_a_long_list_of_checksums_is_scanned_and_redacted(spark):
+    """The work must not grow with the square of the matches. The checksums are made up for the test."""
+    lines = [f"{k:032x}  é😀file{k}\n" for k in range(30_000)]
+    docs = spark.createDataFrame([(1, "".join(lines), "own"), (2, "none", "own")], "doc_id long, text string, all_spans string")
+    found = {r["doc_id"]: r["base"] for r in find_secrets(docs).collect()}
+    starts = np.cumsum([0] + [len(line) for line in lines[:-1]]).tolist()
+    assert [(s["start"], s["end"]) for s in found[1]] == [(a, a + 32) for a in starts] and found[2] == []
+    clean = {r["doc_id"]: (r["text"], r["all_spans"]) for r in redacted(docs).collect()}
+    assert clean == {1: ("".join(f"[secret]{line[32:]}" for line in lines), "own"), 2: ("none", "own")}
+
+
 def test_a_long_endpoint_completes_the_secret_after_it(spark):
     # The address and the key are made up for the test.
     weak = "wJ" * 20

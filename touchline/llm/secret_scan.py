@@ -9,6 +9,8 @@ in the same scope, that is within ``SCOPE`` characters.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,27 @@ KINDS = ("assign", "access", "hex", "linked_secret", "linked_endpoint")
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each element of an array, all elements up to it combined, such as their sum.
+
+    Each round combines every element with the one 1, 2, 4, ... places
+    before it, so the work is n log n. Adding to a list element by element would
+    copy the list each time.
+    """
+
+    def round_(found: Column, k: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), k)
+        return F.transform(found, lambda x, i: F.when(i >= back, combine(x, F.get(found, i - back))).otherwise(x))
+
+    rounds = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+    return F.aggregate(rounds, values, round_)
+
+
 def spans(kind: int, pattern: str, hint: str, group: int = 0, least: int = 0) -> Column:
     """Spans of the leftmost, non-overlapping matches of ``pattern`` in ``text``, in code points.
 
@@ -38,32 +61,28 @@ def spans(kind: int, pattern: str, hint: str, group: int = 0, least: int = 0) ->
     text between them.
     """
     text = F.col("text")
-    found = F.aggregate(
+    sizes = F.zip_with(
         F.arrays_zip(
             F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("m"),
             F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("g"),
-            F.slice(F.split(text, pattern, -1), 1, F.regexp_count(text, F.lit(pattern))).alias("gap"),
         ),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
-        lambda state, x: F.struct(
-            (state["at"] + F.length(x["gap"]) + F.length(x["m"])).alias("at"),
-            F.when(F.length(x["g"]) < least, state["spans"])
-            .otherwise(
-                F.concat(
-                    state["spans"],
-                    F.array(
-                        F.struct(
-                            (state["at"] + F.length(x["gap"])).alias("start"),
-                            F.lit(kind).alias("kind"),
-                            (state["at"] + F.length(x["gap"]) + F.length(x["m"])).alias("end"),
-                        )
-                    ),
-                )
-            )
-            .alias("spans"),
+        F.slice(F.split(text, pattern, -1), 1, F.regexp_count(text, F.lit(pattern))),
+        lambda x, gap: F.struct(
+            F.length(x["m"]).alias("size"), (F.length(gap) + F.length(x["m"])).alias("step"), (F.length(x["g"]) >= least).alias("counts")
         ),
-        lambda state: state["spans"],
     )
+
+    def placed(found: Column) -> Column:
+        ends = running(F.transform(found, lambda x: x["step"]), lambda x, y: x + y)
+        return F.zip_with(
+            found,
+            ends,
+            lambda x, end: F.when(
+                x["counts"], F.struct((end - x["size"]).alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
+            ),
+        )
+
+    found = F.array_compact(bound(sizes, placed)).cast(SPANS)
     return F.when(text.rlike(hint), found).otherwise(F.array().cast(SPANS))
 
 
@@ -146,19 +165,26 @@ def redacted(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
     an id, come back unchanged; ids are expected to be unique.
     """
     found = find_secrets(docs, id_col=id_col, text_col=text_col).where(f"size(all_spans) > 0 and `{id_col}` is not null")
-    text = F.col(text_col)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def cut(state: Column, span: Column) -> Column:
-        between = F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] < state["at"], state["done"]).otherwise(F.concat(state["done"], between)).alias("done"),
-        )
+    spans_of = found.select(id_col, F.sort_array("all_spans").alias("__secrets")).dropDuplicates([id_col])
+
+    def clean(symbols: Column, secrets: Column, covered: Column) -> Column:
+        """The text between the secrets; ``covered`` is where the secrets up to each one end."""
+
+        def piece(first: Column, last: Column | None = None) -> Column:
+            # Four bytes a character: a piece is cut out without counting characters from the start.
+            size = F.lit(2**31 - 1) if last is None else 4 * (last - first)
+            return F.decode(F.substring(symbols, 4 * first + 1, size), "UTF-32")
+
+        def before(secret: Column, i: Column) -> Column:
+            done = F.when(i > 0, F.get(covered, i - 1)).otherwise(F.lit(0))
+            return F.when(secret["start"] >= done, F.concat(piece(done, secret["start"]), F.lit(mark))).otherwise(F.lit(""))
+
+        return F.concat(F.array_join(F.transform(secrets, before), ""), piece(F.element_at(covered, -1)))
 
-    clean = F.aggregate(
-        F.sort_array("all_spans"), start, cut, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text)))
+    ends = running(F.transform("__secrets", lambda s: s["end"]), F.greatest)
+    text = bound(
+        F.struct(F.encode(text_col, "UTF-32").alias("symbols"), F.col("__secrets").alias("secrets"), ends.alias("covered")),
+        lambda x: clean(x["symbols"], x["secrets"], x["covered"]),
     )
-    spans_of = found.select(id_col, "all_spans").dropDuplicates([id_col])
     joined = docs.join(spans_of, id_col, "left")
-    return joined.withColumn(text_col, F.when(F.col("all_spans").isNull(), text).otherwise(clean)).drop("all_spans")
+    return joined.withColumn(text_col, F.when(F.col("__secrets").isNull(), F.col(text_col)).otherwise(text)).select(docs.columns)
