@@ -262,6 +262,27 @@ def predict_top4(scored: DataFrame, model: Top4Model | None, settings: Settings
     return rows.withColumn("probability", chance).withColumn("predicted", (F.col("probability") > 0.5).cast("bigint"))
 
 
+def forecast_top4(features: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Each team's chance of a top-four finish in the season after its league's latest one.
+
+    The model learns from every team's pairs of consecutive seasons in one
+    league: the earlier season's defence against the later one's finish. It
+    then scores the rows of the latest season. ``features`` is read several
+    times and should be a stored table.
+    """
+    first, last = min(settings.expected_seasons), max(settings.expected_seasons)
+    names, target = list(settings.classifier_features), settings.classifier_target
+    rows = features.where(F.col("team_id").isNotNull() & F.col("season").between(first, last))
+    team = ["league_key", "team_id", "season"]
+    finishes = rows.select("league_key", "team_id", (F.col("season") - 1).alias("season"), target)
+    fitted = fit_top4(rows.select(*team, *names).join(finishes, team), settings)
+    latest = rows.groupBy("league_key").agg(F.max("season").alias("season"))
+    scored = predict_top4(rows.join(latest, ["league_key", "season"], "left_semi"), fitted, settings)
+    return scored.select(
+        "row_id", "league_key", "season", "team_id", "team_name", (F.col("season") + 1).alias("forecast_season"), "probability"
+    )
+
+
 def majority_baseline(features: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Accuracy of always predicting the more common class: max(mean, 1 - mean); NULL with no rows."""
     rows = classifier_rows(features, settings)

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT, Settings
-from touchline.operators import charts, cleaning, features, findings, ingest, model, profiling, resampling, statistics, summary
+from touchline.operators import charts, cleaning, features, findings, ingest, model, names, profiling, resampling, statistics, summary, titles
 from touchline.plans import csv_tables, pipeline
 from touchline.session import job_path, scratch_path
+from touchline.sources import payload_fields
 from touchline.sources import payloads as payload_sources
 from touchline.sources.tables import read_table, write_table
 
@@ -227,6 +228,23 @@ def finish_by_defensive_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.finish_by_defensive_rank(_features(spark, data_dir))
 
 
+def defence_or_attack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league, whether titles go to the best defence, the best attack, both or neither."""
+    return titles.defence_or_attack(_stored(feature_rows(spark, data_dir), "feature_rows"))
+
+
+def title_chance_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the best defence wins more titles than chance would give it, per league and overall."""
+    feats = _stored(feature_rows(spark, data_dir), "feature_rows")
+    return titles.title_chance_test(feats, summary.hypothesis_summary(feats))
+
+
+def title_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league over files and API seasons, how far one team dominates the titles and the best-defence finding."""
+    merged = _stored(ingest.merged_load_order(_merged_rows(spark, data_dir)), "standings_raw_merged")
+    return titles.title_dominance(features.features_from_raw(merged, order=ingest.MERGED_ORDER), ingest.MERGED_ORDER)
+
+
 def missing_goals_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which title findings change if teams without a goals figure are left out instead of counted as conceding none."""
     rows = ingest.ingest_rows(payloads_table(spark, data_dir), leagues_table(spark, data_dir), missing_goals=None)
@@ -364,6 +382,20 @@ def rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.require_rows(_stored(rows, "standings_raw"))
 
 
+def _merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.upsert_rows(raw_standings(spark, data_dir), payloads_table(spark, data_dir), leagues_table(spark, data_dir))
+
+
+def team_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name each team has been listed under in files and API answers, and which one is current."""
+    return names.team_name_history(_merged_rows(spark, data_dir))
+
+
+def payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that landed API answers hold, with its JSON types and how often it is null or missing."""
+    return payload_fields.field_inventory(payloads_table(spark, data_dir))
+
+
 def upsert_raw_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """File rows merged with API rows, API league-seasons replacing file ones whole."""
     merged = ingest.upsert_raw_standings(
@@ -403,6 +435,11 @@ def predict_top4(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_top4(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chance of a top-four finish next season, from its defence in its league's latest season."""
+    return model.forecast_top4(_stored(feature_rows(spark, data_dir), "feature_rows"))
+
+
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of always predicting the more common top-four class."""
     return model.majority_baseline(_features(spark, data_dir))
