@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT, Settings
 from touchline.operators import charts, cleaning, features, findings, ingest, model, names, profiling, resampling, statistics, summary, titles
-from touchline.plans import csv_tables, pipeline
+from touchline.plans import csv_tables, pipeline, refresh
 from touchline.session import job_path, scratch_path
 from touchline.sources import payload_fields
 from touchline.sources import payloads as payload_sources
@@ -491,8 +491,11 @@ def process_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge API rows into the raw standings and rebuild every derived table."""
-    return pipeline.refresh_after_upsert(spark, data_dir, scratch_path(spark, "refreshed"))
+    """Merge API rows into the raw standings and bring the derived tables up to date; returns the title summary.
+
+    The tables are kept in a folder per data folder, where the next refresh goes on from them.
+    """
+    return refresh.refresh_after_upsert(spark, data_dir, job_path(spark, "refreshed", data_dir))["hypothesis_summary"]
 
 
 def run_all_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
