@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline import config as C
@@ -29,31 +29,30 @@ def hypothesis_summary(
     defensive rank of the league-season's rows finishing in the top ``top_n``
     (2 dp). Rows without a season are left out.
     """
-    seasoned = features.filter(F.col("season").isNotNull())
-    champions = (
-        seasoned.filter(F.col("position") == 1)
-        .groupBy(*SUMMARY_GROUP)
-        .agg(
-            first_in_order("team_name", order).alias("champion_name"),
-            first_in_order("points", order).alias("champion_points"),
-            first_in_order("goals_against", order).alias("champion_ga"),
-            first_in_order("defensive_rank", order).alias("champion_def_rank"),
-            first_in_order("is_best_defence", order).alias("had_best_defence"),
-        )
+    place = F.col("position")
+    figures = ("team_name", "points", "goals_against", "defensive_rank", "is_best_defence")
+    # One pass over the top rows serves the champion and the top places.
+    top = features.filter(F.col("season").isNotNull() & ((place == 1) | (place <= top_n))).withColumns(
+        {f"__champion_{c}": F.when(place == 1, F.col(c)) for c in figures}
+        | {"__top_rank": F.when(place <= top_n, F.col("defensive_rank"))}
     )
-    top = (
-        seasoned.filter(F.col("position") <= top_n)
-        .groupBy(*K)
-        .agg(F.avg("defensive_rank").alias("__top_rank"))
+    found = top.groupBy(*SUMMARY_GROUP).agg(
+        F.count_if(place == 1).alias("__champions"),
+        *[first_in_order(f"__champion_{c}", order).alias(c) for c in figures],
+        F.sum("__top_rank").alias("__ranks"),
+        F.count("__top_rank").alias("__ranked"),
     )
-    return champions.join(top, K, "left").select(
+    # A league-season listed under several names or labels has a row for each, but one top four.
+    whole = Window.partitionBy(*K)
+    mean_rank = F.try_divide(F.sum("__ranks").over(whole), F.sum("__ranked").over(whole))
+    return found.withColumn("__mean_rank", mean_rank).where("__champions > 0").select(
         *SUMMARY_GROUP,
-        "champion_name",
-        "champion_points",
-        "champion_ga",
-        "champion_def_rank",
-        "had_best_defence",
-        round_half_even("__top_rank", 2).alias("top4_avg_def_rank"),
+        F.col("team_name").alias("champion_name"),
+        F.col("points").alias("champion_points"),
+        F.col("goals_against").alias("champion_ga"),
+        F.col("defensive_rank").alias("champion_def_rank"),
+        F.col("is_best_defence").alias("had_best_defence"),
+        round_half_even("__mean_rank", 2).alias("top4_avg_def_rank"),
     )
 
 
