@@ -15,6 +15,7 @@ from touchline.functions.labels import short_label
 from touchline.functions.numeric import trim_space
 from touchline.operators import findings, statistics
 from touchline.operators.groups import first_in_order
+from touchline.session import cut_lineage
 
 PROFILE_METRICS = {
     "avg_ga": ("goals_against", True),
@@ -113,13 +114,14 @@ def champion_rank_pivot(summary: DataFrame) -> DataFrame:
     The label list is read first (it is bounded by the calendar) so the
     pivot has a fixed set of columns.
     """
-    cells = summary.groupBy("league_key", "season_label").agg(
+    # Stored once, for the labels and for the grid.
+    cells = cut_lineage(summary.groupBy("league_key", "season_label").agg(
         F.count(F.lit(1)).alias("__n"), F.max("champion_def_rank").alias("__rank")
-    )
+    ))
     checked = cells.withColumn(
         "__ok", F.assert_true(F.col("__n") == 1, F.lit("a league and season label hold two titles"))
     )
-    labels = sorted(r[0] for r in summary.select("season_label").distinct().collect() if r[0] is not None)
+    labels = sorted(r[0] for r in cells.select("season_label").distinct().collect() if r[0] is not None)
     return (
         checked.filter(F.col("__ok").isNull())
         .groupBy("league_key")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline import config as C
 from touchline.functions.numeric import trim_space, whole_number
 from touchline.operators.ordering import running_total
+from touchline.session import cut_lineage
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ("row_id",)) -> list[str]:
@@ -131,9 +132,9 @@ def quantiles_of_placed(placed: DataFrame, key: str, value: str, probabilities:
 
 
 def season_counts(clean: DataFrame) -> DataFrame:
-    """Rows per observed league and season; rows without a season don't count."""
+    """Rows per observed league and season, stored once for its several uses; rows without a season don't count."""
     seasoned = clean.filter(F.col("season").isNotNull())
-    return seasoned.groupBy("league_key", "season").agg(F.count(F.lit(1)).cast("bigint").alias("teams"))
+    return cut_lineage(seasoned.groupBy("league_key", "season").agg(F.count(F.lit(1)).cast("bigint").alias("teams")))
 
 
 def observed_grid(counts: DataFrame) -> DataFrame:

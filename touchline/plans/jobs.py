@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT, Settings
+from touchline.functions.numeric import trim_space
 from touchline.operators import charts, cleaning, features, findings, ingest, model, names, profiling, resampling, statistics, summary, titles
 from touchline.plans import csv_tables, pipeline, refresh
 from touchline.session import job_path, scratch_path
@@ -451,11 +452,14 @@ def league_slice(spark: SparkSession, data_dir: str, league_key: str | None = No
     Without a league key, the league with the most feature rows is taken,
     which is the one a reviewer most often looks at.
     """
-    feats = _features(spark, data_dir)
+    raw = raw_standings(spark, data_dir)
     if league_key is None:
-        top = feats.groupBy("league_key").count().orderBy(F.desc("count"), "league_key").first()
+        sizes = feature_rows(spark, data_dir).groupBy("league_key").count()
+        top = sizes.orderBy(F.desc("count"), "league_key").first()
         league_key = top["league_key"] if top else ""
-    return summary.league_slice(feats, league_key, max_position)
+    # No figure looks beyond its league, so only that league's raw rows are cleaned and ranked.
+    own = features.features_from_raw(raw.where(trim_space("league_key") == league_key.strip()))
+    return summary.league_slice(own.select(*_feature_columns()), league_key, max_position)
 
 
 # -- reports and stored pipelines ----------------------------------------------
