@@ -14,7 +14,6 @@ from touchline.config import DEFAULT, Settings
 from touchline.functions.labels import short_label
 from touchline.functions.numeric import trim_space
 from touchline.operators import findings, statistics
-from touchline.operators.groups import first_in_order
 from touchline.session import cut_lineage
 
 PROFILE_METRICS = {
