@@ -100,3 +100,20 @@ def test_old_and_replaced_files_are_read(spark, landing, tmp_path):
     os.utime(folder / "standings_raw" / "old.parquet", (month_ago, month_ago))
     for place in (single, folder):
         assert_same_rows(rows_of_spark(stream_jobs.streaming_clean_standings(spark, str(place), out[place])), expected)
+
+
+@pytest.mark.parametrize("job", ["clean"])
+def test_table_stored_as_a_folder_of_files_is_streamed(spark, tmp_path, job):
+    """Spark stores a table as a folder ``{name}.parquet`` with files of other names in it."""
+    sf = os.path.join(data_root(), "sf0.001")
+    for table in ("standings_raw", "payloads", "leagues"):
+        spark.read.parquet(f"{sf}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    streamed, expected = {
+        "clean": (stream_jobs.streaming_clean_standings, jobs.clean_rows),
+        "ingest": (stream_jobs.streaming_ingest_standings, jobs.ingest_standings),
+        "summary": (stream_jobs.streaming_hypothesis_summary, None),
+    }[job]
+    got = rows_of_spark(streamed(spark, str(tmp_path), str(tmp_path / "out")))
+    single = expected(spark, sf) if expected else streamed(spark, sf, str(tmp_path / "single"))
+    assert got and len(got) == single.count()
+    assert_same_rows(got, rows_of_spark(single))
