@@ -102,7 +102,7 @@ def test_old_and_replaced_files_are_read(spark, landing, tmp_path):
         assert_same_rows(rows_of_spark(stream_jobs.streaming_clean_standings(spark, str(place), out[place])), expected)
 
 
-@pytest.mark.parametrize("job", ["clean", "summary"])
+@pytest.mark.parametrize("job", ["clean", "ingest", "summary"])
 def test_table_stored_as_a_folder_of_files_is_streamed(spark, tmp_path, job):
     """Spark stores a table as a folder ``{name}.parquet`` with files of other names in it."""
     sf = os.path.join(data_root(), "sf0.001")
