@@ -55,3 +55,11 @@ def test_no_window_over_whole_league_seasons_of_rows(spark):
         assert first == "Aggregate [", line
         checked += 1
     assert checked > 0
+
+
+@pytest.mark.parametrize("name", ["clean_rows", "feature_rows"])
+def test_rows_are_dealt_out_by_league_season(spark, name):
+    """Scattered by team, the rows of a league-season would each carry their own copy of what they share."""
+    plan = plan_text(getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")))
+    dealt = [line.split("Exchange hashpartitioning(")[1] for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert dealt and all(keys.startswith("__lot#") and keys.count("#") == 1 for keys in dealt)
