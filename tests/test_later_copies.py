@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,7 @@ from conftest import assert_same_rows, data_root, rows_of_spark
 from factory import frame, league_rows
 from touchline.operators import cleaning
 from touchline.plans import jobs, pipeline
+from touchline.session import shared_dir
 
 
 def test_later_copies_are_compared_with_the_first(spark):
@@ -63,3 +65,14 @@ def test_features_are_stored_in_order(spark, tmp_path):
 def test_empty_and_single_tables(spark, rows):
     raw = frame(spark, league_rows(2)[:1] if rows is None else rows)
     assert cleaning.reload_corrections(raw).count() == 0
+
+
+def test_processing_keeps_no_uncompressed_rows(spark, tmp_path):
+    """Rows shared by several outputs are stored by column; a checkpoint would hold them as they are in memory."""
+
+    def checkpoints():
+        return set(Path(shared_dir(spark).removeprefix("file:")).glob("*/rdd-*"))
+
+    before = checkpoints()
+    pipeline.store_processed(jobs.raw_standings(spark, os.path.join(data_root(), "sf0.001")), str(tmp_path))
+    assert checkpoints() == before
