@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import pytest
 
 from conftest import data_root
+from touchline.config import DEFAULT
 from touchline.plans import jobs
 from touchline.operators import model
 
@@ -62,3 +64,27 @@ def test_folds_and_accuracy_match_numpy(spark, sf):
     for r, a in zip(res, accs):
         assert r["accuracy"] == pytest.approx(a, abs=0.005)
     assert res[0]["mean_accuracy"] == pytest.approx(np.mean(accs), abs=0.005)
+
+
+def test_all_folds_are_fitted_together(spark):
+    """Passes over the rows don't grow with the number of folds; weights are checked against NumPy above."""
+    rows = spark.range(400).selectExpr(
+        "id AS row_id", "concat('L', id % 4) AS league_key", "id AS team_id", "2000L AS season",
+        "20 + (id * 37) % 60 AS goals_against", "(20 + (id * 37) % 60) / 38D AS goals_against_avg", "1 + (id * 7) % 20 AS defensive_rank",
+        "(id * 11) % 30 - 15D AS ga_vs_median", "CAST((id * 7) % 20 + (id * 13) % 9 < 9 AS BIGINT) AS is_top4",
+    )
+    used = {}
+    for folds in (2, 8):
+        spark.sparkContext.setJobGroup(f"fit-{folds}", "cross-validation")
+        found = model.cross_validated_accuracy(rows, replace(DEFAULT, folds=folds)).collect()
+        used[folds] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit-{folds}"))
+        assert [r["n_test"] for r in found] == [400 // folds] * folds and all(r["accuracy"] > 0.7 for r in found)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert used[8] < 2 * used[2]
+
+
+def test_a_fold_trained_on_one_class_predicts_it(spark):
+    names = "row_id bigint, league_key string, team_id bigint, season bigint, goals_against bigint, goals_against_avg double, defensive_rank bigint, ga_vs_median double, is_top4 bigint"
+    rows = spark.createDataFrame([(i, "L", i, 2000, 30 + i, 1.0, i, 0.5, int(i == 0)) for i in range(10)], names)
+    found = {r["fold"]: r["accuracy"] for r in model.cross_validated_accuracy(rows).collect()}
+    assert found[0] == 0.5 and len(found) == 5

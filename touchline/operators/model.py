@@ -6,23 +6,22 @@ table (league, team, season), each class is laid end to end in order of first
 appearance, and each class's rows fill the folds as contiguous blocks. The
 fold of every row comes from its position within its class (a distributed
 global ordering, see ``ordering.global_position``) compared with a tiny table
-of fold boundaries. Each fold is fitted with MLlib on its training rows only.
+of fold boundaries. Each fold is fitted on its training rows only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT, Settings
 from touchline.operators.ordering import global_position
 from touchline.operators.summary import complete_cases
-from touchline.session import cut_lineage
+from touchline.sources.tables import stored
 
 SAVED_ORDER = ("league_key", "team_id", "season", "row_id")
 
@@ -78,6 +77,12 @@ def _saved_order_plain():
     return out
 
 
+def _training_rows(folded: DataFrame, columns: Sequence[str], settings: Settings) -> DataFrame:
+    """Each row once for every fold it trains (all but its own), named by ``train_fold``."""
+    folds = F.sequence(F.lit(0), F.lit(settings.folds - 1))
+    return folded.select(F.explode(F.filter(folds, lambda i: i != F.col("fold"))).alias("train_fold"), *columns)
+
+
 def fold_scalers(folded: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per fold and feature: mean and population std (1 when 0) over the other folds' rows.
 
@@ -85,12 +90,8 @@ def fold_scalers(folded: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     its task, and the grouped aggregate combines partially, so only
     folds x features rows are shuffled.
     """
-    k = settings.folds
     feats = list(settings.classifier_features)
-    training = folded.select(
-        F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: i != F.col("fold"))).alias("train_fold"),
-        *feats,
-    )
+    training = _training_rows(folded, feats, settings)
     aggs = []
     for f in feats:
         aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}")]
@@ -112,84 +113,39 @@ def fold_scalers(folded: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def _scaled(folded: DataFrame, scalers: DataFrame, fold: int, feats: list[str]) -> DataFrame:
-    """Rows with features standardised by fold ``fold``'s scaler (a one-row broadcast)."""
-    one = scalers.filter(F.col("fold") == fold).groupBy().pivot("feature", feats).agg(
-        F.first(F.struct("mean", "scale"))
-    )
-    out = folded.crossJoin(F.broadcast(one.select(*[F.col(f).alias(f"__sc_{f}") for f in feats])))
-    return out.select(
-        "fold",
-        F.col("__label"),
-        *[((F.col(f) - F.col(f"__sc_{f}.mean")) / F.col(f"__sc_{f}.scale")).alias(f) for f in feats],
-    )
-
-
-def cross_validated_accuracy(features: DataFrame, settings: Settings = DEFAULT, max_iter: int = 1000) -> DataFrame:
+def cross_validated_accuracy(features: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per fold: test rows and accuracy, plus the folds' mean and population std of accuracy.
 
-    The penalty matches "summed log-loss plus half the squared weights"
-    (inverse strength C): MLlib minimises mean log-loss plus
-    regParam/2 * |w|^2, so regParam = 1 / (C * n_train), without MLlib's own
-    standardisation because the features are already scaled on the
-    training rows.
+    All folds are fitted together: each step of the fits is one pass over the
+    rows, however many folds there are. A fold whose training rows are all of
+    one class predicts that class.
     """
-    spark = features.sparkSession
-    feats = list(settings.classifier_features)
-    folded = stratified_folds(classifier_rows(features, settings), settings).withColumn(
-        "__label", F.col(settings.classifier_target)
-    ).persist()
-    try:
-        scalers = fold_scalers(folded, settings).persist()
-        results = []
-        sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-        total = sum(sizes.values())
-        assembler = VectorAssembler(inputCols=feats, outputCol="features")
-        for f in range(settings.folds):
-            n_test = sizes.get(f, 0)
-            n_train = total - n_test
-            if n_test == 0 or n_train == 0:
-                results.append((f, n_test, None))
-                continue
-            data = assembler.transform(_scaled(folded, scalers, f, feats))
-            train = data.filter(F.col("fold") != f)
-            test = data.filter(F.col("fold") == f)
-            if train.select("__label").distinct().count() < 2:
-                # One class in training: every prediction is that class.
-                only = train.select(F.first("__label")).first()[0]
-                acc = test.agg(F.avg((F.col("__label") == F.lit(only)).cast("double"))).first()[0]
-                results.append((f, n_test, acc))
-                continue
-            lr = LogisticRegression(
-                featuresCol="features",
-                labelCol="__label",
-                regParam=1.0 / (settings.inverse_penalty * n_train),
-                elasticNetParam=0.0,
-                standardization=False,
-                fitIntercept=True,
-                maxIter=max_iter,
-                tol=1e-10,
-            )
-            model = lr.fit(train)
-            pred = model.transform(test).withColumn(
-                "__hit", (_p1("probability") > 0.5).cast("double")
-            )
-            acc = pred.agg(F.avg((F.col("__hit") == F.col("__label")).cast("double"))).first()[0]
-            results.append((f, n_test, acc))
-        scalers.unpersist()
-    finally:
-        folded.unpersist()
-    per_fold = spark.createDataFrame(results, "fold bigint, n_test bigint, accuracy double")
+    names, target = tuple(settings.classifier_features), settings.classifier_target
+    folded = stored(
+        stratified_folds(classifier_rows(features, settings), settings).select(*names, target, "fold"), "folded_rows"
+    )
+    sizes = {r["fold"]: r for r in folded.groupBy("fold").agg(F.count("*").alias("n"), F.min(target).alias("lo"), F.max(target).alias("hi")).collect()}
+    scalers = {(r["fold"], r["feature"]): r for r in fold_scalers(folded, settings).collect()}
+    scaling, chances = {}, []
+    for fold in sizes:
+        others = [r for f, r in sizes.items() if f != fold]
+        if not others:
+            continue
+        low, high = min(r["lo"] for r in others), max(r["hi"] for r in others)
+        if low == high:
+            chances.append(F.when(F.col("fold") == fold, F.lit(low)))
+        else:
+            scaling[fold] = tuple(tuple(scalers[fold, c][of] for c in names) for of in ("mean", "scale"))
+    models = _fit_models(_training_rows(folded, names + (target,), settings), scaling, settings)
+    chances += [F.when(F.col("fold") == fold, model.probability()) for fold, model in models.items()]
+    hit = ((F.coalesce(*chances, F.lit(None)) > 0.5).cast("double") == F.col(target)).cast("double")
+    accuracy = {r["fold"]: r["accuracy"] for r in folded.groupBy("fold").agg(F.avg(hit).alias("accuracy")).collect()}
+    results = [(f, sizes[f]["n"] if f in sizes else 0, accuracy.get(f)) for f in range(settings.folds)]
+    per_fold = features.sparkSession.createDataFrame(results, "fold bigint, n_test bigint, accuracy double")
     stats = per_fold.agg(F.avg("accuracy").alias("mean_accuracy"), F.stddev_pop("accuracy").alias("std_accuracy"))
     return per_fold.crossJoin(F.broadcast(stats))
 
 
-def _p1(col: str):
-    from pyspark.ml.functions import vector_to_array
-
-    return vector_to_array(F.col(col))[1]
-
-
 @dataclass(frozen=True)
 class Top4Model:
     """A fitted classifier: each feature's training mean and scale, and the weights, the intercept last."""
@@ -206,53 +162,79 @@ class Top4Model:
         return 1 / (1 + F.exp(-score))
 
 
-def fit_top4(features: DataFrame, settings: Settings = DEFAULT, tolerance: float = 1e-9, max_steps: int = 50) -> Top4Model | None:
-    """Fit the top-four classifier on all complete rows; None if they hold fewer than two classes.
+def _fit_models(
+    rows: DataFrame, scaling: dict[int, tuple[tuple[float, ...], tuple[float, ...]]], settings: Settings = DEFAULT,
+    tolerance: float = 1e-9, max_steps: int = 50,
+) -> dict[int, Top4Model]:
+    """One classifier for each key of ``scaling`` (its features' means and scales), fitted on the rows with that ``train_fold``.
 
     Logistic regression on standardised features, minimising summed log-loss
     plus half the squared weights over ``inverse_penalty``; the intercept is
-    free. Each Newton step takes one aggregate of a few sums over the rows,
-    which is all that reaches the driver. A step that would raise the loss
-    is halved.
+    free. A Newton step of all models takes one aggregate of a few sums for
+    each, which is all that reaches the driver. A step that would raise a
+    model's loss is halved.
     """
+    if not scaling:
+        return {}
     names, target = tuple(settings.classifier_features), settings.classifier_target
-    rows = cut_lineage(complete_cases(features, names + (target,), keep=()))
-    moments = rows.agg(F.min(target), F.max(target), *[f(c) for c in names for f in (F.avg, F.stddev_pop)]).first()
-    if moments[0] == moments[1]:
-        return None
-    means, scales = tuple(moments[2::2]), tuple(s if s > 0 else 1.0 for s in moments[3::2])
     size = len(names) + 1
-    x = [f"((`{c}` - {m!r}D) / {s!r}D)" for c, m, s in zip(names, means, scales)] + ["1D"]
     cells = [(i, j) for i in range(size) for j in range(i + 1)]
     penalty = np.append(np.full(size - 1, 1 / settings.inverse_penalty), 0.0)
 
-    def at(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Loss, gradient and curvature for these weights."""
-        score = " + ".join(f"({w!r}D * {c})" for w, c in zip(weights.tolist(), x))
-        placed = rows.selectExpr(*[f"{c} AS x{i}" for i, c in enumerate(x)], f"{score} AS z", f"`{target}` AS y")
-        chance = placed.selectExpr("*", "1 / (1 + exp(-z)) AS p")
-        sums = chance.selectExpr(
+    def of_model(values: dict[int, float]) -> str:
+        """SQL for the value that belongs to a row's model."""
+        return f"array({', '.join(f'{float(values.get(m, 0.0))!r}D' for m in range(max(scaling) + 1))})[train_fold]"
+
+    x = [
+        f"(`{c}` - {of_model({m: s[0][i] for m, s in scaling.items()})}) / {of_model({m: s[1][i] for m, s in scaling.items()})}"
+        for i, c in enumerate(names)
+    ] + ["1D"]
+
+    def at(weights: dict[int, np.ndarray]) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
+        """Each model's loss, gradient and curvature for its weights."""
+        placed = rows.where(F.col("train_fold").isin(list(weights))).selectExpr(
+            "train_fold", f"`{target}` AS y", *[f"{c} AS x{i}" for i, c in enumerate(x)]
+        )
+        score = " + ".join(f"{of_model({m: w[i] for m, w in weights.items()})} * x{i}" for i in range(size))
+        chance = placed.selectExpr("*", f"{score} AS z").selectExpr("*", "1 / (1 + exp(-z)) AS p")
+        sums = chance.groupBy("train_fold").agg(*[F.expr(e) for e in (
             "sum(greatest(z, 0D) + log1p(exp(-abs(z))) - y * z)", *[f"sum((p - y) * x{i})" for i in range(size)],
             *[f"sum(p * (1 - p) * x{i} * x{j})" for i, j in cells],
-        ).first()
-        curvature = np.diag(penalty)
-        for (i, j), value in zip(cells, sums[1 + size :]):
-            curvature[i, j] += value
-            curvature[j, i] = curvature[i, j]
-        return sums[0] + (penalty * weights**2).sum() / 2, np.array(sums[1 : 1 + size]) + penalty * weights, curvature
-
-    weights = np.zeros(size)
-    loss, gradient, curvature = at(weights)
+        )])
+        found = {}
+        for model, loss, *rest in sums.collect():
+            w, curvature = weights[model], np.diag(penalty)
+            for (i, j), value in zip(cells, rest[size:]):
+                curvature[i, j] += value
+                curvature[j, i] = curvature[i, j]
+            found[model] = (loss + (penalty * w**2).sum() / 2, np.array(rest[:size]) + penalty * w, curvature)
+        return found
+
+    weights = {m: np.zeros(size) for m in scaling}
+    state, moving = at(weights), list(scaling)
     for _ in range(max_steps):
-        step = np.linalg.lstsq(curvature, gradient, rcond=None)[0]
-        tried = at(weights - step)
-        while tried[0] > loss * (1 + 1e-12) and np.abs(step).max() > tolerance:
-            step /= 2
-            tried = at(weights - step)
-        weights, (loss, gradient, curvature) = weights - step, tried
-        if np.abs(step).max() <= tolerance:
+        steps = {m: np.linalg.lstsq(state[m][2], state[m][1], rcond=None)[0] for m in moving}
+        tried = at({m: weights[m] - steps[m] for m in moving})
+        while worse := [m for m in moving if tried[m][0] > state[m][0] * (1 + 1e-12) and np.abs(steps[m]).max() > tolerance]:
+            steps |= {m: steps[m] / 2 for m in worse}
+            tried |= at({m: weights[m] - steps[m] for m in worse})
+        weights |= {m: weights[m] - steps[m] for m in moving}
+        state |= tried
+        moving = [m for m in moving if np.abs(steps[m]).max() > tolerance]
+        if not moving:
             break
-    return Top4Model(names, means, scales, tuple(weights.tolist()))
+    return {m: Top4Model(names, *scaling[m], tuple(w.tolist())) for m, w in weights.items()}
+
+
+def fit_top4(features: DataFrame, settings: Settings = DEFAULT) -> Top4Model | None:
+    """Fit the top-four classifier on all complete rows; None if they hold fewer than two classes."""
+    names, target = tuple(settings.classifier_features), settings.classifier_target
+    rows = stored(complete_cases(features, names + (target,), keep=()), "classifier_rows")
+    moments = rows.agg(F.min(target), F.max(target), *[f(c) for c in names for f in (F.avg, F.stddev_pop)]).first()
+    if moments[0] == moments[1]:
+        return None
+    scaling = (tuple(moments[2::2]), tuple(s if s > 0 else 1.0 for s in moments[3::2]))
+    return _fit_models(rows.withColumn("train_fold", F.lit(0)), {0: scaling}, settings)[0]
 
 
 def predict_top4(scored: DataFrame, model: Top4Model | None, settings: Settings = DEFAULT) -> DataFrame:
