@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 
 import pytest
@@ -34,6 +35,12 @@ def test_stages_pass_the_features_on(spark, tmp_path):
     raw = jobs.raw_standings(spark, sf)
     got = csv_tables.process(raw, str(tmp_path))
     assert_same_rows(rows_of_spark(got), rows_of_spark(jobs.engineer_features(spark, sf)))
+    for name in ("standings_raw", "standings_clean", "standings_features", "hypothesis_summary"):
+        files = list((tmp_path / f"{name}.csv").glob("part-*"))
+        assert files
+        for part in files:
+            with gzip.open(part, "rt") as lines:
+                assert next(lines).startswith("row_id," if name != "hypothesis_summary" else "league_key,")
     summary = spark.read.option("header", True).csv(str(tmp_path / "hypothesis_summary.csv"))
     expected = jobs.hypothesis_summary(spark, sf)
     assert (summary.columns, summary.count()) == (expected.columns, expected.count())
