@@ -76,3 +76,24 @@ def test_processing_keeps_no_uncompressed_rows(spark, tmp_path):
     before = checkpoints()
     pipeline.store_processed(jobs.raw_standings(spark, os.path.join(data_root(), "sf0.001")), str(tmp_path))
     assert checkpoints() == before
+
+
+@pytest.mark.parametrize("store", [pipeline.store_clean, pipeline.store_processed])
+def test_clean_and_rejected_rows_come_from_one_pass(spark, tmp_path, monkeypatch, store):
+    """Raw rows are told apart once for both tables, not once for each."""
+    calls, triage = [], cleaning.triage_rows
+
+    def counted(*args):
+        calls.append(args)
+        return triage(*args)
+
+    monkeypatch.setattr(cleaning, "triage_rows", counted)
+    rows = league_rows(4)
+    again = rows[0] | {"row_id": 99, "goals_against": "90"}
+    nameless = rows[1] | {"row_id": 98, "team_id": 97, "team_name": None}
+    paths = store(frame(spark, [*rows, again, nameless]), str(tmp_path))
+    assert len(calls) == 1
+    clean, rejects = (spark.read.parquet(paths[name]) for name in ("clean", "rejects"))
+    assert {r["row_id"]: r["reason"] for r in rejects.collect()} == {99: "duplicate", 98: "null_team_name"}
+    expected = rows_of_spark(cleaning.clean_standings(frame(spark, rows)))
+    assert_same_rows(rows_of_spark(clean), expected)
