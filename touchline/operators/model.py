@@ -244,6 +244,11 @@ def predict_top4(scored: DataFrame, model: Top4Model | None, settings: Settings
     return rows.withColumn("probability", chance).withColumn("predicted", (F.col("probability") > 0.5).cast("bigint"))
 
 
+def forecast_inputs(settings: Settings = DEFAULT) -> tuple[str, ...]:
+    """The feature columns that ``forecast_top4`` reads."""
+    return ("row_id", "league_key", "season", "team_id", "team_name", *settings.classifier_features, settings.classifier_target)
+
+
 def forecast_top4(features: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Each team's chance of a top-four finish in the season after its league's latest one.
 

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from touchline import config as C
 from touchline.config import DEFAULT, Settings
 from touchline.operators.statistics import rank_correlations, rank_pairs
+from touchline.sources.tables import stored
 
 K = list(C.GROUP_KEYS)
+#: The feature columns that ``defence_or_attack`` reads.
+RANK_INPUTS = (*K, "position", "goals_for", "defensive_rank", *C.LOAD_ORDER)
 
 
 def with_attack_rank(features: DataFrame) -> DataFrame:
@@ -48,7 +51,9 @@ def defence_or_attack(features: DataFrame, settings: Settings = DEFAULT) -> Data
     over the rows that have both ranks and a position; they are NULL for a
     constant column or fewer than ``min_rows_spearman`` rows.
     """
-    ranked = with_attack_rank(features)
+    # Stored once, by its few columns: the titles and both correlations read it.
+    used = ["league_key", "season", "position", "defensive_rank", "attack_rank", *C.LOAD_ORDER]
+    ranked = stored(with_attack_rank(features).select(*used), "attack_ranks")
     best_defence, best_attack = F.col("defensive_rank") == 1, F.col("attack_rank") == 1
     kinds = {
         "both_best": best_defence & best_attack,
