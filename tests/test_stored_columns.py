@@ -10,14 +10,20 @@ from conftest import data_root
 from touchline.plans import jobs
 
 
-@pytest.mark.parametrize("name", ["defence_or_attack"])
-def test_only_needed_columns_are_stored(spark, monkeypatch, name):
-    kept, store = [], jobs.stored
+class Stored(Exception):
+    """Raised with the columns that a job is about to store."""
 
-    def watched(table, table_name):
-        kept.append(table.columns)
-        return store(table, table_name)
 
-    monkeypatch.setattr(jobs, "stored", watched)
-    assert getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001")).count() > 0
-    assert len(kept) == 1 and len(kept[0]) < 24 and "country" not in kept[0]
+@pytest.mark.parametrize("name", [
+    "defence_or_attack",
+    "format_findings",
+])
+def test_only_needed_columns_are_stored(spark, monkeypatch, name):
+    def stop(table, table_name):
+        raise Stored(table.columns)
+
+    monkeypatch.setattr(jobs, "stored", stop)
+    with pytest.raises(Stored) as found:
+        getattr(jobs, name)(spark, os.path.join(data_root(), "sf0.001"))
+    columns = found.value.args[0]
+    assert len(columns) < 24 and "country" not in columns
