@@ -17,6 +17,7 @@ class Stored(Exception):
 @pytest.mark.parametrize("name", [
     "defence_or_attack",
     "format_findings",
+    "chart_datasets",
 ])
 def test_only_needed_columns_are_stored(spark, monkeypatch, name):
     def stop(table, table_name):
