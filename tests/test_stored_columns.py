@@ -18,6 +18,7 @@ class Stored(Exception):
     "defence_or_attack",
     "format_findings",
     "chart_datasets",
+    "forecast_top4",
 ])
 def test_only_needed_columns_are_stored(spark, monkeypatch, name):
     def stop(table, table_name):
