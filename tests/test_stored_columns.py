@@ -19,6 +19,7 @@ class Stored(Exception):
     "format_findings",
     "chart_datasets",
     "forecast_top4",
+    "findings_report",
 ])
 def test_only_needed_columns_are_stored(spark, monkeypatch, name):
     def stop(table, table_name):
