@@ -20,6 +20,7 @@ class Stored(Exception):
     "chart_datasets",
     "forecast_top4",
     "findings_report",
+    "title_chance_test",
 ])
 def test_only_needed_columns_are_stored(spark, monkeypatch, name):
     def stop(table, table_name):
