@@ -83,6 +83,21 @@ def test_all_folds_are_fitted_together(spark):
     assert used[8] < 2 * used[2]
 
 
+def test_fits_of_many_rows_settle_in_a_few_passes(spark):
+    """Goals against and their average are nearly one feature; rounding must not keep the fits from ending."""
+    rows = spark.range(400_000).selectExpr(
+        "id AS row_id", "concat('L', id % 4) AS league_key", "id AS team_id", "2000L AS season",
+        "20 + (id * 37) % 61 AS goals_against", "round((20 + (id * 37) % 61) / 38D, 3) AS goals_against_avg", "1 + (id * 7) % 20 AS defensive_rank",
+        "(id * 37) % 61 - 30D AS ga_vs_median", "CAST((id * 37) % 61 + hash(id) % 20 < 15 AS BIGINT) AS is_top4",
+    )
+    spark.sparkContext.setJobGroup("fit-many", "cross-validation")
+    found = model.cross_validated_accuracy(rows).collect()
+    jobs_run = len(spark.sparkContext.statusTracker().getJobIdsForGroup("fit-many"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert all(r["accuracy"] > 0.7 for r in found)
+    assert jobs_run < 60
+
+
 def test_a_fold_trained_on_one_class_predicts_it(spark):
     names = "row_id bigint, league_key string, team_id bigint, season bigint, goals_against bigint, goals_against_avg double, defensive_rank bigint, ga_vs_median double, is_top4 bigint"
     rows = spark.createDataFrame([(i, "L", i, 2000, 30 + i, 1.0, i, 0.5, int(i == 0)) for i in range(10)], names)

@@ -40,6 +40,8 @@ def stratified_folds(rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     """``rows`` with ``fold`` (0..folds-1) assigned stratified and unshuffled."""
     k = settings.folds
     target = settings.classifier_target
+    # Ordering reads its rows twice, to find the ranges and to fill them; stored, they are made only once.
+    rows = stored(rows, "classifier_rows")
     placed = global_position(rows, _saved_order(), within=[target], out="__p")
     order_key = F.struct(*_saved_order_plain())
     classes = placed.groupBy(target).agg(
@@ -117,8 +119,10 @@ def cross_validated_accuracy(features: DataFrame, settings: Settings = DEFAULT)
     """Per fold: test rows and accuracy, plus the folds' mean and population std of accuracy.
 
     All folds are fitted together: each step of the fits is one pass over the
-    rows, however many folds there are. A fold whose training rows are all of
-    one class predicts that class.
+    rows, however many folds there are. The fits start from a model of all
+    rows, which is close to each of them and takes a fraction of the work, and
+    go on until they settle on their own training rows. A fold whose training
+    rows are all of one class predicts that class.
     """
     names, target = tuple(settings.classifier_features), settings.classifier_target
     folded = stored(
@@ -136,7 +140,8 @@ def cross_validated_accuracy(features: DataFrame, settings: Settings = DEFAULT)
             chances.append(F.when(F.col("fold") == fold, F.lit(low)))
         else:
             scaling[fold] = tuple(tuple(scalers[fold, c][of] for c in names) for of in ("mean", "scale"))
-    models = _fit_models(_training_rows(folded, names + (target,), settings), scaling, settings)
+    common = _fit_models(folded.withColumn("train_fold", F.lit(0)), {0: next(iter(scaling.values()))}, settings)[0] if scaling else None
+    models = _fit_models(_training_rows(folded, names + (target,), settings), scaling, settings, start=common)
     chances += [F.when(F.col("fold") == fold, model.probability()) for fold, model in models.items()]
     hit = ((F.coalesce(*chances, F.lit(None)) > 0.5).cast("double") == F.col(target)).cast("double")
     accuracy = {r["fold"]: r["accuracy"] for r in folded.groupBy("fold").agg(F.avg(hit).alias("accuracy")).collect()}
@@ -161,10 +166,15 @@ class Top4Model:
         score = sum((w * x for w, x in zip(self.weights, scaled)), F.lit(self.weights[-1]))
         return 1 / (1 + F.exp(-score))
 
+    def weights_at(self, means: Sequence[float], scales: Sequence[float]) -> np.ndarray:
+        """The weights that give the same chances for features with other means and scales."""
+        slopes = np.array(self.weights[:-1]) / self.scales
+        return np.append(slopes * scales, self.weights[-1] + slopes @ (np.array(means) - self.means))
+
 
 def _fit_models(
     rows: DataFrame, scaling: dict[int, tuple[tuple[float, ...], tuple[float, ...]]], settings: Settings = DEFAULT,
-    tolerance: float = 1e-9, max_steps: int = 50,
+    start: Top4Model | None = None, tolerance: float = 1e-9, max_steps: int = 50,
 ) -> dict[int, Top4Model]:
     """One classifier for each key of ``scaling`` (its features' means and scales), fitted on the rows with that ``train_fold``.
 
@@ -172,7 +182,7 @@ def _fit_models(
     plus half the squared weights over ``inverse_penalty``; the intercept is
     free. A Newton step of all models takes one aggregate of a few sums for
     each, which is all that reaches the driver. A step that would raise a
-    model's loss is halved.
+    model's loss is halved. The first step goes out from ``start``, if given.
     """
     if not scaling:
         return {}
@@ -210,19 +220,24 @@ def _fit_models(
             found[model] = (loss + (penalty * w**2).sum() / 2, np.array(rest[:size]) + penalty * w, curvature)
         return found
 
-    weights = {m: np.zeros(size) for m in scaling}
+    weights = {m: start.weights_at(*s) if start else np.zeros(size) for m, s in scaling.items()}
     state, moving = at(weights), list(scaling)
     for _ in range(max_steps):
         steps = {m: np.linalg.lstsq(state[m][2], state[m][1], rcond=None)[0] for m in moving}
+        # What a step gains bounds how far the weights are off, whatever the number of rows. The length of the step does
+        # not: features that are much alike keep it above any small number, by rounding alone. A last step needs no pass.
+        last = [m for m in moving if steps[m] @ state[m][1] <= tolerance]
+        weights |= {m: weights[m] - steps[m] for m in last}
+        moving = [m for m in moving if m not in last]
+        if not moving:
+            break
         tried = at({m: weights[m] - steps[m] for m in moving})
-        while worse := [m for m in moving if tried[m][0] > state[m][0] * (1 + 1e-12) and np.abs(steps[m]).max() > tolerance]:
+        # Sums over many rows differ in their last digits, which is no rise of the loss.
+        while worse := [m for m in moving if tried[m][0] > state[m][0] * (1 + 1e-9) and steps[m] @ state[m][1] > tolerance]:
             steps |= {m: steps[m] / 2 for m in worse}
             tried |= at({m: weights[m] - steps[m] for m in worse})
         weights |= {m: weights[m] - steps[m] for m in moving}
         state |= tried
-        moving = [m for m in moving if np.abs(steps[m]).max() > tolerance]
-        if not moving:
-            break
     return {m: Top4Model(names, *scaling[m], tuple(w.tolist())) for m, w in weights.items()}
 
 
