@@ -103,3 +103,20 @@ def test_a_fold_trained_on_one_class_predicts_it(spark):
     rows = spark.createDataFrame([(i, "L", i, 2000, 30 + i, 1.0, i, 0.5, int(i == 0)) for i in range(10)], names)
     found = {r["fold"]: r["accuracy"] for r in model.cross_validated_accuracy(rows).collect()}
     assert found[0] == 0.5 and len(found) == 5
+
+
+def test_rows_are_not_shuffled_to_find_the_latest_season(spark, tmp_path):
+    spark.range(20_000).selectExpr(
+        "id AS row_id", "concat('L', id % 4) AS league_key", "2000 + id % 5 AS season", "id div 20 AS team_id", "sha2(string(id), 256) AS team_name",
+        "20 + (id * 37) % 61 AS goals_against", "(20 + (id * 37) % 61) / 38D AS goals_against_avg", "1 + (id * 7) % 20 AS defensive_rank",
+        "(id * 11) % 30 - 15D AS ga_vs_median", "CAST((id * 7) % 20 < 4 AS BIGINT) AS is_top4",
+    ).write.parquet(str(tmp_path / "features"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        found = model.forecast_top4(spark.read.parquet(str(tmp_path / "features")))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {r["forecast_season"] for r in found.select("forecast_season").distinct().collect()} == {2005}

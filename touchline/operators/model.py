@@ -278,7 +278,8 @@ def forecast_top4(features: DataFrame, settings: Settings = DEFAULT) -> DataFram
     team = ["league_key", "team_id", "season"]
     finishes = rows.select("league_key", "team_id", (F.col("season") - 1).alias("season"), target)
     fitted = fit_top4(rows.select(*team, *names).join(finishes, team), settings)
-    latest = rows.groupBy("league_key").agg(F.max("season").alias("season"))
+    # Stored, this small table is known to be small, and the rows need not be shuffled to meet it.
+    latest = stored(rows.groupBy("league_key").agg(F.max("season").alias("season")), "latest_seasons")
     scored = predict_top4(rows.join(latest, ["league_key", "season"], "left_semi"), fitted, settings)
     return scored.select(
         "row_id", "league_key", "season", "team_id", "team_name", (F.col("season") + 1).alias("forecast_season"), "probability"
